@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.classes import team_class, time_importance, total_match_goals
 from pyspark.sql import types as T
 
+from touchline.functions.classes import team_class, time_importance, total_match_goals
 from touchline.functions.json import match_array_by_element
 from touchline.functions.text import utf8_text
 from touchline.schemas import match_struct
@@ -19,22 +19,23 @@ SIDE_MEASURES = ["goals", "shots_on_goal", "fouls", "corners"]
 def decode_matches(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per match carried by the messages.
 
-    Columns: partition, offset, timestamp, position (from 1 within the
-    message), then the requested match fields (all 62 when None).  Only the
-    requested fields are decoded, so the JSON reader skips the rest.
+    Columns: topic, partition, offset, timestamp, position (from 1 within
+    the message), then the requested match fields (all 62 when None).  Only
+    the requested fields are decoded, so the JSON reader skips the rest.
     """
     struct = match_struct(fields)
     text = utf8_text("value")
     parsed = messages.select(
-        "partition", "offset", "timestamp", text.alias("_text"),
+        "topic", "partition", "offset", "timestamp", text.alias("_text"),
         F.from_json(text, T.ArrayType(struct)).alias("_direct"),
     )
     arr = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
         match_array_by_element(F.col("_text"), struct)
     )
     return parsed.select(
-        "partition", "offset", "timestamp", F.posexplode(arr).alias("pos", "m")
+        "topic", "partition", "offset", "timestamp", F.posexplode(arr).alias("pos", "m")
     ).select(
+        "topic",
         "partition",
         "offset",
         "timestamp",
