@@ -40,9 +40,18 @@ def utf8_text(col: Column | str) -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The spellings as one SQL array literal: a single expression per use instead
+# of one literal per spelling keeps wide plans (62 fields) quick to build.
+_MISSING_ARRAY_SQL = "array(" + ", ".join(_sql_string(t) for t in MISSING_TOKENS) + ")"
+
+
 def is_missing(col: Column) -> Column:
     """True when the text is null or one of the missing-value spellings."""
-    return col.isNull() | col.isin(MISSING_TOKENS)
+    return col.isNull() | F.array_contains(F.expr(_MISSING_ARRAY_SQL), col)
 
 
 def clean_text(col: Column) -> Column:

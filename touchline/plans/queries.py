@@ -408,3 +408,23 @@ def stream_player_events_to_table(spark, folder):
     events_to_table(spark, file_topic(folder, "player_event_messages"), table, checkpoint,
                     Trigger(available_now=True))
     return read_appended(spark, table)
+
+
+# --- team strength over the results graph -------------------------------------------------
+
+def team_components(spark, folder):
+    from touchline.operators.ratings import GRAPH_FIELDS, team_components as run
+
+    return run(_matches(spark, folder, GRAPH_FIELDS))
+
+
+def team_strength_pagerank(spark, folder):
+    from touchline.operators.ratings import GRAPH_FIELDS, team_pagerank
+
+    return team_pagerank(_matches(spark, folder, GRAPH_FIELDS))
+
+
+def team_elo_ratings(spark, folder):
+    from touchline.operators.ratings import ELO_FIELDS, team_elo
+
+    return team_elo(_matches(spark, folder, ELO_FIELDS))

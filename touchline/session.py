@@ -42,7 +42,7 @@ def build_session(
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     ensure_checkpoint_dir(spark)
     return spark
 
@@ -83,3 +83,27 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_reload(df, name: str, metrics: list | None = None, drop: list[str] | None = None):
+    """Write ``df`` as a table below the shared folder and return (the table read back, metrics).
+
+    The lineage ends at the written files, so later plans start from a scan
+    and a lost executor never forces the work that produced them to rerun.
+    ``metrics`` are aggregate columns computed during the same write (through
+    an :class:`~pyspark.sql.Observation`), so no second pass is needed to
+    read them; they come back as a dict.  Columns in ``drop`` feed the
+    metrics but are not written.
+    """
+    from pyspark.sql import Observation
+
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    values: dict = {}
+    if metrics:
+        obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        df.observe(obs, *metrics).drop(*(drop or [])).write.parquet(path)
+        values = dict(obs.get)
+    else:
+        df.drop(*(drop or [])).write.parquet(path)
+    return spark.read.parquet(path), values
