@@ -428,3 +428,23 @@ def team_elo_ratings(spark, folder):
     from touchline.operators.ratings import ELO_FIELDS, team_elo
 
     return team_elo(_matches(spark, folder, ELO_FIELDS))
+
+
+# --- learned match models ------------------------------------------------------------------
+
+def match_outcome_model(spark, folder):
+    """Fit the result model (saved below the shared folder) and score every match with odds."""
+    from touchline.operators import models as ML
+
+    examples = ML.outcome_examples(_matches(spark, folder, ML.OUTCOME_FIELDS)).cache()
+    model = ML.fit_outcome_model(examples, work_dir(spark, "match_outcome_model"))
+    return ML.score_outcomes(model, examples)
+
+
+def over25_classifier(spark, folder):
+    """Fit the over-2.5-goals model (saved below the shared folder) and score every match."""
+    from touchline.operators import models as ML
+
+    examples = ML.over25_examples(_matches(spark, folder, ML.OVER_FIELDS)).cache()
+    model = ML.fit_over25_model(examples, work_dir(spark, "over25_classifier"))
+    return ML.score_over25(model, examples)
