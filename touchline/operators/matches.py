@@ -24,16 +24,9 @@ def decode_matches(messages: DataFrame, fields: list[str] | None = None) -> Data
     the requested fields are decoded, so the JSON reader skips the rest.
     """
     struct = match_struct(fields)
-    text = utf8_text("value")
-    parsed = messages.select(
-        "topic", "partition", "offset", "timestamp", text.alias("_text"),
-        F.from_json(text, T.ArrayType(struct)).alias("_direct"),
-    )
-    arr = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
-        match_array_by_element(F.col("_text"), struct)
-    )
-    return parsed.select(
-        "topic", "partition", "offset", "timestamp", F.posexplode(arr).alias("pos", "m")
+    arrays = match_arrays(messages, fields, keep=["topic", "partition", "offset", "timestamp"])
+    return arrays.select(
+        "topic", "partition", "offset", "timestamp", F.posexplode("matches").alias("pos", "m")
     ).select(
         "topic",
         "partition",
@@ -44,6 +37,24 @@ def decode_matches(messages: DataFrame, fields: list[str] | None = None) -> Data
     )
 
 
+def match_arrays(messages: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Each message's matches as one array column ``matches`` (null when it carries none).
+
+    A value that is a JSON array of match objects, or a lone object, is
+    read whole; when the array as a whole does not parse, each element is
+    read on its own so one bad element does not lose its neighbours.
+    """
+    struct = match_struct(fields)
+    text = utf8_text("value")
+    parsed = messages.select(
+        *(keep or []), text.alias("_text"), F.from_json(text, T.ArrayType(struct)).alias("_direct"),
+    )
+    arr = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
+        match_array_by_element(F.col("_text"), struct)
+    )
+    return parsed.select(*(keep or []), arr.alias("matches"))
+
+
 MATCH_SUMMARY_FIELDS = ["Home", "Away", "League", "Date", "Time", "Round", "H_Score", "A_Score", "WIN"]
 
 

@@ -448,3 +448,42 @@ def over25_classifier(spark, folder):
     examples = ML.over25_examples(_matches(spark, folder, ML.OVER_FIELDS)).cache()
     model = ML.fit_over25_model(examples, work_dir(spark, "over25_classifier"))
     return ML.score_over25(model, examples)
+
+
+# --- publishing, replay checks and the relay -------------------------------------------------
+
+def publish_tables_consistently(spark, folder):
+    """Publish the batch and player summary tables as one committed snapshot below the shared folder."""
+    from touchline.plans.publishing import publish_summaries
+    from touchline.sources.sinks import SnapshotPublisher
+
+    publisher = SnapshotPublisher(spark, work_dir(spark, "published"))
+    return publish_summaries(
+        spark, file_topic(folder, "match_messages"), file_topic(folder, "player_event_messages"), publisher
+    )
+
+
+def player_event_replay_equivalence(spark, folder):
+    """Run the live job over the event topic, then compare its tables with a one-batch recomputation."""
+    from touchline.plans.publishing import batch_live_tables, replay_report
+    from touchline.sources.sinks import TableSink
+    from touchline.streaming.live import LIVE_TABLES, Trigger, live_player_stats
+
+    topic = file_topic(folder, "player_event_messages")
+    table, checkpoint = _stream_dirs(spark, "replay_check")
+    sink = TableSink(table)
+    live_player_stats(spark, topic, sink, checkpoint, Trigger(available_now=True))
+    published = {t: sink.read(spark, t) for t in LIVE_TABLES}
+    return replay_report(published, batch_live_tables(topic, spark))
+
+
+def raw_topic_to_processed_relay(spark, folder):
+    """Relay the match topic into a processed-matches topic below the shared folder; return what was relayed."""
+    from touchline.plans.publishing import relay_matches
+
+    out = Topic(location=work_dir(spark, "processed_matches"), name="processed_football_events")
+    out.write(relay_matches(read_table(spark, folder, "match_messages")))
+    relayed = out.read(spark)
+    return relayed.select(
+        "partition", "offset", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )
