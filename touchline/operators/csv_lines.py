@@ -241,3 +241,99 @@ def clean_all_fields(lines: DataFrame) -> DataFrame:
         *[c for c in lines.columns if c not in set(CSV_FIELD_NAMES)],
         *[clean_text(F.col(c)).alias(c) for c in CSV_FIELD_NAMES],
     )
+
+
+# --- reference SQL (DuckDB) over csv_files and match_csv, for checking the operators above ---
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_TOKENS_SQL = "(" + ", ".join(_sql_text(t) for t in MISSING_TOKENS) + ")"
+
+
+def _clean_sql(name: str) -> str:
+    return f'CASE WHEN "{name}" IN {_TOKENS_SQL} THEN NULL ELSE "{name}" END'
+
+
+FILE_LINE_COUNTS_SQL = """
+WITH counts AS (
+  SELECT source_file, COUNT(*) AS n FROM match_csv GROUP BY source_file
+), per_file AS (
+  SELECT f.file_ordinal, f.file_name, COALESCE(c.n, 0)::BIGINT AS line_count
+  FROM csv_files f LEFT JOIN counts c ON c.source_file = f.file_name
+)
+SELECT file_ordinal, file_name, line_count,
+       CASE WHEN line_count > 0 THEN
+         (COALESCE(SUM(line_count) OVER (ORDER BY file_ordinal
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1)::BIGINT
+       END AS first_row_id
+FROM per_file
+"""
+
+ROW_IDS_SQL = """
+SELECT f.file_ordinal, m.source_file, m.line_no,
+       ROW_NUMBER() OVER (ORDER BY f.file_ordinal, m.line_no)::BIGINT AS row_id
+FROM csv_files f JOIN match_csv m ON m.source_file = f.file_name
+"""
+
+FIELD_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field,
+       COUNT(*) FILTER (WHERE "{c}" IS NULL OR "{c}" IN {_TOKENS_SQL})::BIGINT AS missing,
+       COUNT(*) FILTER (WHERE "{c}" IS NOT NULL AND "{c}" NOT IN {_TOKENS_SQL})::BIGINT AS present
+FROM match_csv"""
+    for c in CSV_FIELD_NAMES
+)
+
+MISSING_TOKEN_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS field, "{c}" AS token FROM match_csv WHERE "{c}" IN {_TOKENS_SQL}"""
+    for c in CSV_FIELD_NAMES
+)
+MISSING_TOKEN_COUNTS_SQL = f"""
+SELECT token, COUNT(*)::BIGINT AS occurrences, COUNT(DISTINCT field)::BIGINT AS fields
+FROM ({MISSING_TOKEN_COUNTS_SQL}) AS cells
+GROUP BY token
+"""
+
+_FIELD_LIST_SQL = ", ".join(f'"{c}"' for c in CSV_FIELD_NAMES)
+
+DUPLICATE_LINES_SQL = f"""
+SELECT min_line.f AS first_file, min_line.l AS first_line, copies, files
+FROM (
+  SELECT MIN({{'f': source_file, 'l': line_no}}) AS min_line,
+         COUNT(*)::BIGINT AS copies, COUNT(DISTINCT source_file)::BIGINT AS files
+  FROM match_csv
+  GROUP BY {_FIELD_LIST_SQL}
+  HAVING COUNT(*) > 1
+) AS g
+"""
+
+
+def _side_sql(team: str, p: str) -> str:
+    return (
+        f"SELECT {_clean_sql(team)} AS team, "
+        f"TRY_CAST({_clean_sql(p + '_Score')} AS DOUBLE) AS goals, "
+        f"TRY_CAST({_clean_sql(p + '_Shots_on_Goal')} AS DOUBLE) AS shots, "
+        f"TRY_CAST({_clean_sql(p + '_Fouls')} AS DOUBLE) AS fouls, "
+        f"TRY_CAST({_clean_sql(p + '_Corner_Kicks')} AS DOUBLE) AS corners "
+        "FROM listed"
+    )
+
+
+CSV_TEAM_SUMMARY_SQL = f"""
+WITH listed AS (
+  SELECT m.* FROM match_csv m JOIN csv_files f ON m.source_file = f.file_name
+), sides AS (
+  {_side_sql("Home", "H")}
+  UNION ALL
+  {_side_sql("Away", "A")}
+)
+SELECT team,
+       SUM(goals) AS total_goals, SUM(shots) AS total_shots_on_goal,
+       SUM(fouls) AS total_fouls, SUM(corners) AS total_corners,
+       CASE WHEN SUM(goals) > 10 THEN 'super team'
+            WHEN SUM(goals) > 5 THEN 'soccer team'
+            ELSE 'average team' END AS team_class
+FROM sides
+GROUP BY team
+"""

@@ -154,3 +154,31 @@ def player_event_quality(messages: DataFrame) -> DataFrame:
     row = messages.agg(*[F.count(F.when(c, 1)).alias(f"c{i}") for i, c in enumerate(checks.values())])
     stack = F.array(*[F.struct(F.lit(k).alias("check"), F.col(f"c{i}").alias("messages")) for i, k in enumerate(checks)])
     return row.select(F.inline(stack))
+
+
+# --- reference SQL (DuckDB) over the three topic tables, for checking the reports above ------
+
+_ALL_TOPICS_SQL = (
+    "(SELECT * FROM match_messages UNION ALL SELECT * FROM player_event_messages "
+    "UNION ALL SELECT * FROM tail_messages)"
+)
+
+PARTITION_COUNTS_SQL = f"""
+SELECT topic, "partition",
+       COUNT(*)::BIGINT AS messages,
+       MIN("offset")::BIGINT AS min_offset,
+       MAX("offset")::BIGINT AS max_offset,
+       COUNT(*) FILTER (WHERE value IS NULL)::BIGINT AS null_values,
+       COALESCE(SUM(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM {_ALL_TOPICS_SQL} AS t
+GROUP BY topic, "partition"
+"""
+
+DAILY_VOLUME_SQL = f"""
+SELECT topic,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+       COUNT(*)::BIGINT AS messages,
+       COALESCE(SUM(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM {_ALL_TOPICS_SQL} AS t
+GROUP BY topic, CAST(timezone('UTC', "timestamp") AS DATE)
+"""

@@ -45,26 +45,50 @@ def _csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 # --- batch summaries of the processed-matches topic -------------------------------------
 
-def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+def _published(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as ``table`` (replacing it) below the shared folder and return it read back."""
+    from touchline.sources.sinks import TableSink
+
+    sink = TableSink(work_dir(spark, table))
+    sink.write(df, table)
+    return sink.read(spark, table)
+
+
+def _match_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return MT.match_summary(_matches(spark, folder, MT.MATCH_SUMMARY_FIELDS))
 
 
-def team_summary(spark: SparkSession, folder: str) -> DataFrame:
+def _team_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return MT.team_summary(_matches(spark, folder, MT.SIDE_FIELDS))
 
 
-def incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+def _incident_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return MT.incident_summary(_matches(spark, folder, MT.INCIDENT_SUMMARY_FIELDS))
 
 
+def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded matches with teams, scores, result and total goals, written to the match_summary table."""
+    return _published(spark, _match_summary_rows(spark, folder), "match_summary")
+
+
+def team_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-team totals over home and away sides with a team class, written to the team_summary table."""
+    return _published(spark, _team_summary_rows(spark, folder), "team_summary")
+
+
+def incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unparsed incidents per match key with an importance class, written to the incident_summary table."""
+    return _published(spark, _incident_summary_rows(spark, folder), "incident_summary")
+
+
 def incident_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any twenty rows of the incident summary."""
-    return incident_summary(spark, folder).limit(20)
+    return _incident_summary_rows(spark, folder).limit(20)
 
 
 def team_top20(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("total_goals").desc_nulls_last(), F.col("team").asc_nulls_first()]
-    return P.top_k(team_summary(spark, folder), order, 20)
+    return P.top_k(_team_summary_rows(spark, folder), order, 20)
 
 
 def batch_match_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,11 +225,15 @@ def redelivered_player_events(spark, folder):
 
 
 def match_message_quarantine(spark, folder):
-    return M.match_quarantine(read_table(spark, folder, "match_messages"))
+    """Match messages that give no match, with the reason, written to a quarantine table."""
+    return _published(spark, M.match_quarantine(read_table(spark, folder, "match_messages")), "match_quarantine")
 
 
 def player_event_quarantine(spark, folder):
-    return M.player_quarantine(read_table(spark, folder, "player_event_messages"))
+    """Player-event messages that are not JSON objects, written to a quarantine table."""
+    return _published(
+        spark, M.player_quarantine(read_table(spark, folder, "player_event_messages")), "player_event_quarantine"
+    )
 
 
 def player_event_quality(spark, folder):
