@@ -244,7 +244,8 @@ def _incidents(matches: DataFrame) -> DataFrame:
 
 def goals_by_minute_bucket(matches: DataFrame) -> DataFrame:
     inc = _incidents(matches).where((F.col("type") == "Goal") & F.col("minute").rlike(r"^\d"))
-    base = F.regexp_extract("minute", r"^(\d+)", 1).cast("long")
+    # a digit run too long for a long is past 90 all the same
+    base = F.coalesce(F.regexp_extract("minute", r"^(\d+)", 1).try_cast("long"), F.lit(1 << 62))
     bucket = F.when(base <= 0, 1).when(base > 90, 76).otherwise(((base - 1) / 15).cast("long") * 15 + 1)
     return inc.select(bucket.cast("int").alias("bucket_start"), F.col("minute").contains("+").alias("_st")).groupBy(
         "bucket_start"

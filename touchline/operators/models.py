@@ -56,6 +56,18 @@ def outcome_examples(matches: DataFrame) -> DataFrame:
     )
 
 
+def _saved(model: PipelineModel, path: str | None) -> PipelineModel:
+    """Save the fitted pipeline and return it loaded back, the form later scoring runs use.
+
+    The loaded model carries no training summary, which would otherwise tie
+    the model to the session that trained it.
+    """
+    if not path:
+        return model
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def fit_outcome_model(examples: DataFrame, path: str | None = None) -> PipelineModel:
     """Multinomial logistic regression on implied probabilities, trained on non-held-out labelled rows."""
     train = examples.where(F.col("label").isNotNull() & ~held_out(F.col("offset")))
@@ -66,10 +78,7 @@ def fit_outcome_model(examples: DataFrame, path: str | None = None) -> PipelineM
         ),
         LogisticRegression(family="multinomial", maxIter=100, regParam=1e-4),
     ])
-    model = pipeline.fit(train)
-    if path:
-        model.write().overwrite().save(path)
-    return model
+    return _saved(pipeline.fit(train), path)
 
 
 def score_outcomes(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -109,10 +118,7 @@ def fit_over25_model(examples: DataFrame, path: str | None = None) -> PipelineMo
         ),
         LogisticRegression(family="binomial", maxIter=100, regParam=1e-4),
     ])
-    model = pipeline.fit(train)
-    if path:
-        model.write().overwrite().save(path)
-    return model
+    return _saved(pipeline.fit(train), path)
 
 
 def score_over25(model: PipelineModel, examples: DataFrame) -> DataFrame:
