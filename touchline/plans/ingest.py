@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.incidents import incident_map, parse_incidents
-from touchline.functions.text import clean_text, is_missing
+from touchline.functions.text import MISSING_TOKENS
 from touchline.operators.csv_lines import file_starts, with_row_ids
 from touchline.schemas import CSV_FIELD_NAMES, JSON_NAME
 from touchline.sources.topics import Topic
@@ -26,47 +26,57 @@ TRUE_TEXT = ["True", "TRUE", "true"]
 FALSE_TEXT = ["False", "FALSE", "false"]
 
 
-def numeric_columns(lines: DataFrame) -> DataFrame:
-    """Per source_file, one flag per field: every non-missing value reads as a number.
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _in_list(values: list[str]) -> str:
+    return "(" + ", ".join(_sql_text(v) for v in values) + ")"
+
+
+def _missing_sql(name: str) -> str:
+    return f"(`{name}` IS NULL OR `{name}` IN {_in_list(MISSING_TOKENS)})"
 
-    One pass over the lines with 62 boolean aggregates; the result has one
-    row per file.
-    """
-    fields = [c for c in CSV_FIELD_NAMES if c != "INC"]
-    aggs = [
-        F.coalesce(F.bool_and(is_missing(F.col(c)) | clean_text(F.col(c)).try_cast("double").isNotNull()), F.lit(True)).alias(f"_num_{c}")
-        for c in fields
-    ]
-    return lines.groupBy("source_file").agg(*aggs)
 
+def numeric_flags_sql(name: str) -> str:
+    """SQL text of the per-file flag: every non-missing value of the field reads as a number."""
+    return f"coalesce(bool_and({_missing_sql(name)} OR try_cast(`{name}` AS DOUBLE) IS NOT NULL), true)"
 
-def _json_string(col: Column) -> Column:
-    """The text as a JSON string literal (quoted and escaped; non-ASCII kept)."""
-    arr = F.to_json(F.array(col))
-    return arr.substr(F.lit(2), F.length(arr) - 2)
 
+def json_value_sql(name: str) -> str:
+    """SQL text of one field's JSON value (for all fields but the incident list).
 
-def _json_value(name: str) -> Column:
-    c = F.col(name)
-    if name == "INC":
-        incidents = F.transform(parse_incidents(c), incident_map)
-        return F.to_json(incidents)
-    num = F.col(f"_num_{name}")
+    One expression string per field keeps a 62-field projection quick to
+    build on the driver: the JVM parses each string once instead of the
+    driver assembling the expression call by call.
+    """
+    quoted = f"to_json(array(`{name}`))"
     return (
-        F.when(is_missing(c), F.lit("null"))
-        .when(num, clean_text(c).try_cast("double").cast("string"))
-        .when(c.isin(TRUE_TEXT), F.lit("true"))
-        .when(c.isin(FALSE_TEXT), F.lit("false"))
-        .otherwise(_json_string(c))
+        f"CASE WHEN {_missing_sql(name)} THEN 'null' "
+        f"WHEN `_num_{name}` THEN CAST(try_cast(`{name}` AS DOUBLE) AS STRING) "
+        f"WHEN `{name}` IN {_in_list(TRUE_TEXT)} THEN 'true' "
+        f"WHEN `{name}` IN {_in_list(FALSE_TEXT)} THEN 'false' "
+        f"ELSE substr({quoted}, 2, length({quoted}) - 2) END"
     )
 
 
+def numeric_columns(lines: DataFrame) -> DataFrame:
+    """Per source_file, one flag per field: every non-missing value reads as a number.
+
+    One pass over the lines with 61 boolean aggregates; the result has one
+    row per file.
+    """
+    fields = [c for c in CSV_FIELD_NAMES if c != "INC"]
+    return lines.groupBy("source_file").agg(*[F.expr(numeric_flags_sql(c)).alias(f"_num_{c}") for c in fields])
+
+
 def encode_messages(numbered: DataFrame, flags: DataFrame) -> DataFrame:
     """row_id, key and value text of each numbered line."""
     joined = numbered.join(flags, "source_file", "left")
-    parts = [
-        F.concat(F.lit('"' + JSON_NAME.get(n, n) + '": '), _json_value(n)) for n in CSV_FIELD_NAMES
-    ]
+    parts = []
+    for n in CSV_FIELD_NAMES:
+        value = F.to_json(F.transform(parse_incidents(F.col(n)), incident_map)) if n == "INC" else F.expr(json_value_sql(n))
+        parts.append(F.concat(F.lit('"' + JSON_NAME.get(n, n) + '": '), value))
     return joined.select(
         "row_id",
         F.format_string('{"row_id": %d}', F.col("row_id")).alias("key"),
