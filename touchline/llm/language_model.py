@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.filters import key_filter, may_contain
 from touchline.llm.tables import corpus_table
 from touchline.llm.texts import pair_hashes, text_groups, word_hashes
 from touchline.session import write_and_reload
@@ -31,8 +32,8 @@ from touchline.session import write_and_reload
 #: Counts up to this are discounted; larger ones are trusted.
 TRUSTED = 5
 MIN_PAIRS = 4
-#: Words and pairs that every task gets, and bits of the filter that tells which pairs may have an estimate.
-SHIPPED_WORDS, SHIPPED_PAIRS, FILTER_BITS = 1 << 18, 1 << 19, 27
+#: Words and pairs that every task gets.
+SHIPPED_WORDS, SHIPPED_PAIRS = 1 << 18, 1 << 19
 #: Tokens that a task counts before it passes them on.
 HELD_TOKENS = 3_000_000
 #: The end of a text, which also stands before its first word.
@@ -211,13 +212,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
         rows = rows.sort_values("key")
         return rows["key"].to_numpy(np.int64), rows[["value", "base"]].to_numpy(float)
 
-    place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    bits = (
-        model.terms.where("kind = 1").select(F.shiftright(place, 5).alias("at"), F.expr(f"shiftleft(1L, cast(key & 31 as int))").alias("bit"))
-        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
-    )
-    known_pairs = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    known_pairs[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).astype(np.uint32)
+    known_pairs = key_filter(model.terms.where("kind = 1"), F.col("key"))
     shipped = spark.sparkContext.broadcast((frequent(0, SHIPPED_WORDS), frequent(1, SHIPPED_PAIRS), known_pairs))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,9 +233,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
                 "row": pa.array(number), "doc_id": rows["doc_id"], "n_tokens": pa.array(sizes), "n_known": pa.array(total(there).astype(np.int64)),
                 "base_score": pa.array(total(value[:, 1])), "score": pa.array(total(value[:, 0] + extra)),
             })
-            place = keys & ((1 << FILTER_BITS) - 1)
-            possible = (may_be_known[place >> 5] >> (place & 31).astype(np.uint32)) & 1
-            open_words, open_pairs = np.flatnonzero(~there), np.flatnonzero(~pair_there & (possible == 1))
+            open_words, open_pairs = np.flatnonzero(~there), np.flatnonzero(~pair_there & may_contain(may_be_known, keys))
             asked = np.concatenate([word[open_words], keys[open_pairs]])
             kind = np.repeat(np.array([0, 1], np.int8), [len(open_words), len(open_pairs)])
             texts_asking = number[of_text[np.concatenate([open_words, open_pairs])]]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.components import connected_components
+from touchline.llm.filters import key_filter, may_contain
 from touchline.llm.tables import corpus_table
 from touchline.llm.texts import mix, text_groups, word_hashes
 from touchline.session import write_and_reload
@@ -206,10 +207,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                     yield _spanning(node[a:b], node[a:b][linked(sets[a:b], percent)])
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_groups(batches):
-            sets = [shingles(t, width) for t in texts]
-            columns = [rows["node"], rows["component"], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "component", "size", "shingles"])
+        for batch in batches:
+            nodes = batch["doc_id"].to_numpy(zero_copy_only=False)
+            for rows, texts in text_groups([batch.filter(pa.array(may_contain(candidates.value, nodes)))]):
+                sets = [shingles(t, width) for t in texts]
+                columns = [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "size", "shingles"])
 
     sketches, _ = write_and_reload(
         docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, signature binary"),
@@ -229,9 +232,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     groups = connected_components(near)
 
+    # Texts outside all groups are mostly told apart where they are read, so they aren't moved.
+    candidates = docs.sparkSession.sparkContext.broadcast(key_filter(groups, F.col("node")))
     sets, _ = write_and_reload(
-        docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node")
-        .mapInArrow(full_sets, "node long, component long, size long, shingles binary").where("size > 0"),
+        docs.select("doc_id", "text").where("doc_id is not null")
+        .mapInArrow(full_sets, "node long, size long, shingles binary").where("size > 0").join(groups, "node"),
         "candidate-sets",
     )
     sizes = sets.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"))
