@@ -14,9 +14,9 @@ def key_filter(table: DataFrame, key: Column) -> np.ndarray:
     """One bit for the low bits of each key; a key that isn't there passes seldom, one that is always."""
     place = key.cast("long").bitwiseAND((1 << BITS) - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(31).cast("int"))
-    words = table.select(F.shiftright(place, 5).alias("at"), bit.alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    words = table.select(F.shiftright(place, 5).alias("at"), bit.alias("bit")).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (BITS - 5), np.uint32)
-    out[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    out[words["at"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out
 
 

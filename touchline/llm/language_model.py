@@ -208,9 +208,9 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def frequent(kind: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = model.terms.where(F.col("kind") == kind).orderBy(F.desc("n"), "key").limit(limit).select("key", "value", "base").toPandas()
-        rows = rows.sort_values("key")
-        return rows["key"].to_numpy(np.int64), rows[["value", "base"]].to_numpy(float)
+        rows = model.terms.where(F.col("kind") == kind).orderBy(F.desc("n"), "key").limit(limit).select("key", "value", "base").toArrow()
+        rows = rows.sort_by("key")
+        return rows["key"].to_numpy(), np.stack([rows["value"].to_numpy(), rows["base"].to_numpy()], axis=1)
 
     known_pairs = key_filter(model.terms.where("kind = 1"), F.col("key"))
     shipped = spark.sparkContext.broadcast((frequent(0, SHIPPED_WORDS), frequent(1, SHIPPED_PAIRS), known_pairs))

@@ -134,9 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
     counts = (
         sample.where("not fit").mapInArrow(_count_sequences, "toxic int, sequence long, n long")
         .groupBy("sequence").agg(*by_class)
-        .orderBy(F.desc(F.col("n0") + F.col("n1")), "sequence").limit(MAX_SEQUENCES).toPandas()
+        .orderBy(F.desc(F.col("n0") + F.col("n1")), "sequence").limit(MAX_SEQUENCES).toArrow()
     )
-    tables = ratios(counts["sequence"].to_numpy(np.int64), counts[["n0", "n1"]].to_numpy(float))
+    tables = ratios(counts["sequence"].to_numpy(), np.stack([counts[f"n{c}"].to_numpy() for c in (0, 1)], axis=1).astype(float))
     model = Model(*tables, np.array([-30.0] + [0.0] * (len(THRESHOLDS) + 1)))
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
