@@ -38,6 +38,7 @@ SHIPPED_WORDS, SHIPPED_PAIRS = 1 << 18, 1 << 19
 HELD_TOKENS = 3_000_000
 #: The end of a text, which also stands before its first word.
 END = np.uint64(0)
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
 #: Parts of the pairs after one word, so that a very common word doesn't meet in one task.
 SPLITS = np.uint64(8)
 
@@ -48,18 +49,28 @@ def text_tokens(text: bytes) -> np.ndarray:
     return np.concatenate([[END], np.maximum(words, np.uint64(1)), [END]])
 
 
+def _packed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _sums(row: np.ndarray, doc_id: pa.Array, *sums: np.ndarray) -> pa.RecordBatch:
+    """What is known of some texts so far: their numbers, ids, and the sums named in ``SUMS``."""
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    columns = [pa.array(np.asarray(x).astype(k.to_pandas_dtype())) for x, k in zip(sums, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(row), doc_id, *columns], ["row", "doc_id", *SUMS])
+
+
 def _deal(part: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[tuple[int, bytes]]:
     """The rows of each part as one compressed block."""
     order = np.argsort(part, kind="stable")
     ends = np.flatnonzero(np.diff(part[order])) + 1
     table = pa.record_batch({name: pa.array(c[order]) for name, c in columns.items()})
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for start, end in zip([0, *ends], [*ends, len(order)], strict=True):
         if end > start:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema, options=options) as out:
-                out.write_batch(table.slice(start, end - start))
-            yield int(part[order[start]]), sink.getvalue().to_pybytes()
+            yield int(part[order[start]]), _packed(table.slice(start, end - start))
 
 
 def _blocks(table: pa.Table, column: str = "data") -> pa.Table:
@@ -229,62 +240,57 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
             extra = np.where(pair_there, pair_values[pair_at, 0] if len(pair_keys) else 0.0, 0.0)
             total = lambda x: np.bincount(of_text, x, minlength=len(texts))
             number = rows["row"].to_numpy()
-            found = pa.record_batch({
-                "row": pa.array(number), "doc_id": rows["doc_id"], "n_tokens": pa.array(sizes), "n_known": pa.array(total(there).astype(np.int64)),
-                "base_score": pa.array(total(value[:, 1])), "score": pa.array(total(value[:, 0] + extra)),
-            })
+            found = _sums(number, rows["doc_id"], sizes, total(there), total(value[:, 1]), total(value[:, 0] + extra))
             open_words, open_pairs = np.flatnonzero(~there), np.flatnonzero(~pair_there & may_contain(may_be_known, keys))
             asked = np.concatenate([word[open_words], keys[open_pairs]])
             kind = np.repeat(np.array([0, 1], np.int8), [len(open_words), len(open_pairs)])
             texts_asking = number[of_text[np.concatenate([open_words, open_pairs])]]
             blocks = list(_deal(asked % parts, {"row": texts_asking, "kind": kind, "key": asked}))
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, found.schema) as out:
-                out.write_batch(found)
-            blocks.append((int(number[0]) % parts, sink.getvalue().to_pybytes()))
+            blocks.append((int(number[0]) % parts, _packed(found)))
             part, data = zip(*blocks)
-            direct = pa.array([False] * (len(blocks) - 1) + [True])
-            yield pa.record_batch({"part": pa.array(part, pa.int64()), "direct": direct, "data": pa.array(data, pa.binary())})
+            yield pa.record_batch({
+                "part": pa.array(part, pa.int64()), "origin": pa.array([number[0]] * len(part)),
+                "direct": pa.array([False] * (len(part) - 1) + [True]), "data": pa.array(data, pa.binary()),
+            })
 
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-    unknown, unknown_base = model.unknown, model.unknown_base
+    unknown = {0: (model.unknown, model.unknown_base), 1: (0.0, 0.0)}
 
     def answer(asked: pa.Table, terms: pa.Table) -> pa.Table:
+        known = {}
+        for k in unknown:
+            own = terms.filter(pa.compute.equal(terms["kind"], k)).sort_by("key") if terms.num_rows else terms
+            known[k] = [own[c].to_numpy() for c in ("key", "value", "base")]
         out = []
-        direct = asked.filter(asked["direct"]) if asked.num_rows else asked
-        if direct.num_rows:
-            out.append(_blocks(direct).select(names))
-        open_ones = asked.filter(pa.compute.invert(asked["direct"])) if asked.num_rows else asked
-        if open_ones.num_rows:
-            wanted = _blocks(open_ones)
-            row, kind, key = (wanted[c].to_numpy() for c in ("row", "kind", "key"))
-            numbers, text = np.unique(row, return_inverse=True)
-            sums = np.zeros((3, len(numbers)))
-            for k in (0, 1):
-                own = terms.filter(pa.compute.equal(terms["kind"], k)).sort_by("key") if terms.num_rows else terms
-                keys, ours = own["key"].to_numpy().astype(np.int64), kind == k
-                at, there = _lookup(keys, key[ours])
-                for i, (column, otherwise) in enumerate((("value", unknown if k == 0 else 0.0), ("base", unknown_base if k == 0 else 0.0))):
-                    values = own[column].to_numpy().astype(float)
-                    sums[i] += np.bincount(text[ours], np.where(there, values[at] if len(keys) else 0.0, otherwise), minlength=len(numbers))
-                if k == 0:
-                    sums[2] += np.bincount(text[ours], there, minlength=len(numbers))
-            out.append(pa.table({
-                "row": pa.array(numbers), "doc_id": pa.nulls(len(numbers), pa.int64()), "n_tokens": pa.array(np.zeros(len(numbers), np.int64)),
-                "n_known": pa.array(sums[2].astype(np.int64)), "base_score": pa.array(sums[1]), "score": pa.array(sums[0]),
-            }))
-        kinds = [pa.int64()] * 4 + [pa.float64()] * 2
-        schema = pa.schema(list(zip(names, kinds, strict=True)))
-        return pa.concat_tables([t.cast(schema) for t in out]) if out else schema.empty_table()
+        for direct, data in zip(*(asked[c].to_pylist() for c in ("direct", "data"))) if asked.num_rows else ():
+            if not direct:
+                wanted = pa.ipc.open_stream(data).read_all()
+                row, kind, key = (wanted[c].to_numpy() for c in ("row", "kind", "key"))
+                texts, text = np.unique(row, return_inverse=True)
+                sums = np.zeros((3, len(texts)))
+                for k, (keys, *values) in known.items():
+                    at, there = _lookup(keys, key[kind == k])
+                    found = [np.where(there, v[at] if len(v) else 0.0, u) for v, u in zip(values, unknown[k], strict=True)]
+                    sums += [np.bincount(text[kind == k], x, minlength=len(texts)) for x in (*found, there & (k == 0))]
+                nothing = np.zeros(len(texts))
+                data = _packed(_sums(texts, pa.nulls(len(texts), pa.int64()), nothing, sums[2], sums[1], sums[0]))
+            out.append(data)
+        origin = asked["origin"].combine_chunks() if asked.num_rows else pa.array([], pa.int64())
+        return pa.table({"origin": origin, "data": pa.array(out, pa.binary())})
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        found = _blocks(answers)
+        texts = found.filter(pa.compute.greater(found["n_tokens"], 0)).sort_by("row")
+        place = np.searchsorted(texts["row"].to_numpy(), found["row"].to_numpy())
+        total = [np.bincount(place, found[c].to_numpy(), minlength=len(texts)) for c in SUMS]
+        return pa.Table.from_batches([_sums(texts["row"].to_numpy(), texts["doc_id"].combine_chunks(), *total)]).drop_columns("row")
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    questions = numbered.mapInArrow(ask, "part long, direct boolean, data binary")
+    questions = numbered.mapInArrow(ask, "part long, origin long, direct boolean, data binary")
     tables = model.terms.select(F.pmod("key", F.lit(parts)).alias("part"), "kind", "key", "value", "base")
-    answers = questions.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(
-        answer, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    answers = questions.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(answer, "origin long, data binary")
+    return answers.groupBy("origin").applyInArrow(
+        add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
-    sums = [F.sum(c).alias(c) for c in names[2:]]
-    return answers.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
