@@ -85,7 +85,9 @@ def stitched_pieces(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> D
         for rows, group in text_groups(batches):
             head, tail = [], []
             for text in group:
-                starts = [m.start() for m in splitter.finditer(text.decode())]
+                text = text.decode()
+                # What white space becomes depends on the text after it, so no cut follows any.
+                starts = [s for m in splitter.finditer(text) if (s := m.start()) and not text[s - 1].isspace()]
                 head.append([s for s in starts if s < overlap_chars])
                 tail.append([s - chunk_chars for s in starts if s >= chunk_chars])
             kind = pa.list_(pa.int32())

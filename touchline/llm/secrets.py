@@ -43,18 +43,21 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of all transitions, from ``samples`` (token, random: 1 or 0).
 
     What comes to the driver is a count for each pair of characters.  Pairs
-    that random strings lack still get the chance of an even draw.
+    that random strings lack still get the chance of an even draw, and pairs
+    that identifiers lack get that of their second character alone.
     """
     size = len(ALPHABET)
     counted = samples.where("token is not null").select("random", F.explode(_transitions(F.col("token"))).alias("pair"))
     counts = {0: [0] * size**2, 1: [0] * size**2}
     for label, pair, n in counted.groupBy("random", "pair").count().collect():
         counts[label][pair] = n
+    plain = [sum(counts[0][i::size]) + 0.5 for i in range(size)]
     out = []
     for first in range(size):
-        rows = {c: counts[c][first * size : (first + 1) * size] for c in counts}
-        chance = lambda c, i, prior: (rows[c][i] + prior) / (sum(rows[c]) + prior * size)
-        out += [math.log(chance(1, i, 50) / chance(0, i, 0.5)) for i in range(size)]
+        random, ordinary = (counts[c][first * size : (first + 1) * size] for c in (1, 0))
+        for i in range(size):
+            drawn = (random[i] + 50) / (sum(random) + 50 * size)
+            out.append(math.log(drawn / ((ordinary[i] + plain[i] / sum(plain)) / (sum(ordinary) + 1))))
     return out
 
 
