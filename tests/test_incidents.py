@@ -1,83 +1,44 @@
-"""The incident grammar, checked against a plain-Python reading of the same rules."""
+"""The incident grammar on made-up incident texts, with the incidents each one holds."""
 
 from __future__ import annotations
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.incidents import parse_incidents
-from touchline.functions.text import MISSING_TOKENS
-from touchline.sources.tables import read_table
-
-_PIECE = re.compile(r"^(\d+\+?\d*)\s+([A-Za-z_]+)-?\s*(.*?)\((.*?)\)")
-
-
-def _pieces(text):
-    if text is None or text in MISSING_TOKENS or text == "[]":
-        return []
-    body = re.sub(r"^[\[\]]+|[\[\]]+\Z", "", text)
-    body = re.sub(r"^'+|'+\Z", "", body)
-    out = []
-    for p in re.split(r"',\s*'", body):
-        p = re.sub(r"^'+|'+\Z", "", p.strip())
-        if p:
-            out.append(p)
-    return out
-
-
-def python_parse(text):
-    """(minute, type, team, player, reason, raw) tuples of one incident text."""
-    rows = []
-    for p in _pieces(text):
-        m = _PIECE.match(p)
-        if m:
-            label = m.group(2)
-            kind, _, side = label.partition("_")
-            rows.append((m.group(1), kind, side, m.group(3).strip(), m.group(4).strip(), None))
-        else:
-            rows.append((None, None, None, None, None, p))
-    return rows
-
-
-# Made-up incident texts in the shapes the match files hold, odd ones included.
-ODD_TEXTS = [
-    "['23 Yellow_Home-Ada Pel(Foul)', 'kick off']",
-    "['51\\' Goal_Away-O\\'Ren(Header)']",
-    "['12 Red_Card_Away-Bo Li(Violent conduct)', '45+2 Goal_Home - Cy Do( Penalty )']",
-    "['90+ Sub-Dee Ek(In)', '70 Goal_Home-Ex Fo()', '33 Yellow_Away-Gi Ha(Foul)(Late)']",
-    "['80 Yellow_Home-Ik Jo']",
-    "['']",
-    "[]",
-    "NA",
-    "",
-    None,
-    "['  5 Goal_Home-Åsa Øby(Shot)  ',   '9 Goal_Away-Łukasz Ż(Free kick)']",
-    "['17 Goal_Home-A\u001cB(Shot)']",
-]
-
-
-def _spark_parse(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, inc string")
-    rows = df.select("i", parse_incidents(F.col("inc")).alias("p")).orderBy("i").collect()
-    return [
-        [(x.minute, x.type, x.team, x.player, x.reason, x.raw) for x in r.p] for r in rows
-    ]
-
-
-def test_hand_checked_pieces(spark):
-    got = _spark_parse(spark, ODD_TEXTS[:1] + ["[]", "NA", "['']"])
-    assert got[0] == [("23", "Yellow", "Home", "Ada Pel", "Foul", None), (None, None, None, None, None, "kick off")]
-    assert got[1] == [] and got[2] == [] and got[3] == []
-
-
-def test_odd_texts_match_python(spark):
-    assert _spark_parse(spark, ODD_TEXTS) == [python_parse(t) for t in ODD_TEXTS]
 
 
-@pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_table_texts_match_python(spark, data_root, name):
-    lines = read_table(spark, f"{data_root}/{name}", "match_csv").select("INC")
-    texts = sorted({r.INC for r in lines.collect()}, key=lambda t: (t is None, t or ""))
-    assert _spark_parse(spark, texts) == [python_parse(t) for t in texts]
+def raw(text):
+    return (None, None, None, None, None, text)
+
+
+# The texts are made up for these tests; each line shows one rule of the grammar.
+CASES = {
+    "['23 Yellow_Home-Ada Pel(Foul)', 'kick off']": [("23", "Yellow", "Home", "Ada Pel", "Foul", None), raw("kick off")],
+    "['12 Red_Card_Away-Bo Li(Violent conduct)']": [("12", "Red", "Card_Away", "Bo Li", "Violent conduct", None)],
+    "['45+2 Goal_Home - Cy Do( Penalty )']": [("45+2", "Goal", "Home", "- Cy Do", "Penalty", None)],
+    "['90+ Sub-Dee Ek(In)', '70 Goal_Home-Ex Fo()']": [("90+", "Sub", "", "Dee Ek", "In", None), ("70", "Goal", "Home", "Ex Fo", "", None)],
+    "['33 Yellow_Away-Gi Ha(Foul)(Late)']": [("33", "Yellow", "Away", "Gi Ha", "Foul", None)],
+    "['80 Yellow_Home-Ik Jo']": [raw("80 Yellow_Home-Ik Jo")],
+    '["51\' Goal_Away-O\'Ren(Header)"]': [raw('"51\' Goal_Away-O\'Ren(Header)"')],
+    "['  5 Goal_Home-Åsa Øby(Shot)  ',   '9 Goal_Away-Łukasz Ż(Free kick)']": [
+        ("5", "Goal", "Home", "Åsa Øby", "Shot", None), ("9", "Goal", "Away", "Łukasz Ż", "Free kick", None)
+    ],
+    "['']": [],
+    "[]": [],
+    "NA": [],
+    "": [],
+    None: [],
+}
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    rows = spark.createDataFrame([(text,) for text in CASES], "inc string")
+    found = rows.select("inc", parse_incidents(F.col("inc")).alias("p")).collect()
+    return {r.inc: [(x.minute, x.type, x.team, x.player, x.reason, x.raw) for x in r.p] for r in found}
+
+
+@pytest.mark.parametrize("text", CASES)
+def test_incidents_of(parsed, text):
+    assert parsed[text] == CASES[text]

@@ -15,6 +15,10 @@ from touchline.schemas import PLAYER_EVENT
 from touchline.functions.text import WS
 
 
+#: What Spark's JSON reader takes beyond the standard is switched off.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def match_array(text: Column, match: T.StructType) -> Column:
     """Matches carried by one message: array<match> or null.
 
@@ -24,19 +28,19 @@ def match_array(text: Column, match: T.StructType) -> Column:
     arrays are read again element by element; a null or non-object element
     then yields an all-null match.
     """
-    direct = F.from_json(text, T.ArrayType(match))
+    direct = F.from_json(text, T.ArrayType(match), STRICT)
     return F.when(direct.isNotNull(), direct).otherwise(match_array_by_element(text, match))
 
 
 def match_array_by_element(text: Column, match: T.StructType) -> Column:
     """An array payload read element by element; other payloads give null."""
-    elements = F.from_json(text, T.ArrayType(T.StringType()))
-    return F.transform(elements, lambda e: F.from_json(e, match))
+    elements = F.from_json(text, T.ArrayType(T.StringType()), STRICT)
+    return F.transform(elements, lambda e: F.from_json(e, match, STRICT))
 
 
 def player_event(text: Column) -> Column:
     """One player event; a value that is not a JSON object gives all-null fields."""
-    return F.from_json(text, PLAYER_EVENT)
+    return F.from_json(text, PLAYER_EVENT, STRICT)
 
 
 def payload_kind(text: Column) -> Column:

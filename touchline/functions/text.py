@@ -59,9 +59,13 @@ def clean_text(col: Column) -> Column:
     return F.when(~is_missing(col), col)
 
 
+#: Decimal numbers as text; type suffixes such as 12d and words such as Infinity are none.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def clean_double(col: Column) -> Column:
     """Text read as a double; missing spellings and non-numbers give null."""
-    return clean_text(col).try_cast("double")
+    return F.when(col.rlike(NUMBER), clean_text(col)).try_cast("double")
 
 
 def clean_boolean(col: Column) -> Column:

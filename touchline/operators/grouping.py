@@ -60,7 +60,7 @@ def prior_max(
     per_bucket = keyed.groupBy(*group, "_bucket").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_carry", F.max("_bmax").over(earlier)).drop("_bmax")
-    inside = Window.partitionBy(*group, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn("_local", F.max(value_col).over(inside))
     joined = local.join(carried, [*group, "_bucket"])
     best = F.when(F.col("_carry").isNull(), F.col("_local")).when(

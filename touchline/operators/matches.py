@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions.classes import team_class, time_importance, total_match_goals
-from touchline.functions.json import match_array_by_element
+from touchline.functions.json import STRICT, match_array_by_element
 from touchline.functions.text import utf8_text
 from touchline.schemas import match_struct
 
@@ -26,8 +26,8 @@ def decode_matches(messages: DataFrame, fields: list[str] | None = None) -> Data
     struct = match_struct(fields)
     arrays = match_arrays(messages, fields, keep=["topic", "partition", "offset", "timestamp"])
     return arrays.select(
-        "topic", "partition", "offset", "timestamp", F.posexplode("matches").alias("pos", "m")
-    ).select(
+        "topic", "partition", "offset", "timestamp", F.posexplode_outer("matches").alias("pos", "m")
+    ).where(F.col("pos").isNotNull()).select(
         "topic",
         "partition",
         "offset",
@@ -47,7 +47,7 @@ def match_arrays(messages: DataFrame, fields: list[str] | None = None, keep: lis
     struct = match_struct(fields)
     text = utf8_text("value")
     parsed = messages.select(
-        *(keep or []), text.alias("_text"), F.from_json(text, T.ArrayType(struct)).alias("_direct"),
+        *(keep or []), text.alias("_text"), F.from_json(text, T.ArrayType(struct), STRICT).alias("_direct"),
     )
     arr = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
         match_array_by_element(F.col("_text"), struct)

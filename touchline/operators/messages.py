@@ -43,20 +43,13 @@ def late_messages(messages: DataFrame) -> DataFrame:
     """
     us = F.unix_micros("timestamp")
     with_us = messages.select("topic", "partition", "offset", us.alias("_us"))
-    # Equal offsets are copies of one message; keep one before ordering.
-    distinct = with_us.dropDuplicates(["topic", "partition", "offset"])
-    prior = prior_max(distinct, ["topic", "partition"], "offset", "_us", out="_prior")
+    prior = prior_max(with_us, ["topic", "partition"], "offset", "_us", out="_prior")
     lateness = F.when(F.col("_us") < F.col("_prior"), F.col("_prior") - F.col("_us"))
-    counts = with_us.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"))
-    late = prior.groupBy("topic", "partition").agg(
+    return prior.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
         F.count(lateness).alias("late_messages"),
         F.coalesce(F.max(lateness), F.lit(0)).cast("long").alias("max_lateness_us"),
     )
-    return counts.join(late, ["topic", "partition"], "left").select(
-        "topic", "partition", "messages",
-        F.coalesce("late_messages", F.lit(0)).cast("long").alias("late_messages"),
-        F.coalesce("max_lateness_us", F.lit(0)).cast("long").alias("max_lateness_us"),
-    )
 
 
 def redelivered(messages: DataFrame) -> DataFrame:
@@ -132,7 +125,9 @@ def player_event_quality(messages: DataFrame) -> DataFrame:
         return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
     def integral(name: str):
-        return F.coalesce(typ(name).isin("TINYINT", "SMALLINT", "INT", "BIGINT") | typ(name).rlike(r"^DECIMAL\(\d+,0\)$"), F.lit(False))
+        # A variant types 1.0 as a whole decimal; only the number's own text tells it from 1.
+        written = F.get_json_object(text, f"$.{name}").rlike(r"^-?[0-9]+\z")
+        return F.coalesce(written & (typ(name) != "STRING"), F.lit(False))
 
     def good_name(name: str):
         s = F.variant_get(v, f"$.{name}", "string")

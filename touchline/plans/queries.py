@@ -333,7 +333,7 @@ def ingest_matches(spark, folder):
     from touchline.plans.ingest import ingest_matches as run
 
     files, lines = _csv(spark, folder)
-    topic = Topic(location=work_dir(spark, "raw_matches"), name="football_dataset_events")
+    topic = Topic(location=work_dir(spark, "raw_matches"), name="raw_matches")
     return run(files, lines, topic)
 
 
@@ -398,7 +398,7 @@ def tail_topic(spark, folder):
 
     table, checkpoint = _stream_dirs(spark, "tail_topic")
     run(spark, file_topic(folder, "tail_messages"), checkpoint, table_root=table,
-        trigger=Trigger(available_now=True), show=False)
+        trigger=Trigger(available_now=True))
     return read_appended(spark, table)
 
 
@@ -509,7 +509,7 @@ def raw_topic_to_processed_relay(spark, folder):
     """Relay the match topic into a processed-matches topic below the shared folder; return what was relayed."""
     from touchline.plans.publishing import relay_matches
 
-    out = Topic(location=work_dir(spark, "processed_matches"), name="processed_football_events")
+    out = Topic(location=work_dir(spark, "processed_matches"), name="processed_matches")
     out.write(relay_matches(read_table(spark, folder, "match_messages")))
     relayed = out.read(spark)
     return relayed.select(

@@ -77,11 +77,11 @@ def publish_live(sink: TableSink):
     """
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        if totals.isEmpty():
-            log.info("micro-batch %d: no totals yet, nothing published", batch_id)
-            return
         totals.persist()
         try:
+            if totals.isEmpty():
+                log.info("micro-batch %d: no totals yet, nothing published", batch_id)
+                return
             counts = publish_tables(sink, live_tables(totals))
             log.info("micro-batch %d published %s", batch_id, counts)
         finally:
@@ -169,7 +169,8 @@ def tail_topic(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         if show:
-            batch.show(max_per_trigger, truncate=False)
+            for message in batch.toLocalIterator():
+                print(message)
         write_batch(batch, table_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
