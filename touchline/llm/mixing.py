@@ -23,6 +23,8 @@ from touchline.session import write_and_reload
 
 #: Hash buckets of a histogram; the bucket on the boundary is split into as many again.
 BUCKETS = 1 << 10
+#: Parts that a source's documents are dealt to when they meet its thresholds, so that a large source isn't one task's work.
+SOURCE_PARTS = 64
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -115,8 +117,10 @@ def mix_sources(
     coarse_of, fine_of = _level(F.col("a.hashed"), 0), _level(F.col("a.hashed"), 1)
     below = (coarse_of < F.col("edge")) | ((coarse_of == F.col("edge")) & (fine_of < F.col("fine_edge")))
     repeats = F.col("whole") + F.coalesce(below, F.lit(False)).cast("int")
+    parts = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    dealt = sizes.withColumn("part", F.pmod("hashed", F.lit(SOURCE_PARTS)).cast("int"))
     return (
-        sizes.alias("a").join(plan.alias("b"), same_source)
+        dealt.alias("a").join(parts.alias("b"), same_source & (F.col("a.part") == F.col("b.part")))
         .select("a.doc_id", "a.size", "b.source_size", "b.target", repeats.alias("repeats"))
         .withColumn("taken", F.col("size") * F.col("repeats"))
     )
