@@ -12,7 +12,7 @@ NAMES = sorted(
     n
     for n, f in vars(Q).items()
     if inspect.isfunction(f) and f.__module__ == Q.__name__ and not n.startswith("_")
-    and list(inspect.signature(f).parameters) == ["spark", "folder"]
+    and list(inspect.signature(f).parameters)[:2] == ["spark", "folder"]
 )
 
 

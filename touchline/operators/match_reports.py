@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.classes import total_match_goals
+from touchline.functions.text import WS
 from touchline.operators.matches import team_sides
 
 def _scored() -> Column:
@@ -237,7 +238,7 @@ INCIDENT_FIELDS = ["Home", "Away", "INC"]
 
 def _incidents(matches: DataFrame) -> DataFrame:
     """One row per non-null incident element: Home, Away and the incident fields."""
-    return matches.select("Home", "Away", F.explode("INC").alias("i")).where(F.col("i").isNotNull()).select(
+    return matches.select("Home", "Away", F.explode_outer("INC").alias("i")).where(F.col("i").isNotNull()).select(
         "Home", "Away", *[F.col("i").getField(n).alias(n) for n in ("minute", "type", "team", "player", "reason", "raw")]
     )
 
@@ -279,6 +280,58 @@ def incident_type_counts(matches: DataFrame) -> DataFrame:
     ).groupBy("type", "team").agg(F.count(F.lit(1)).alias("incidents"))
 
 
+#: A minute of play: digits, then stoppage time if there is any.
+MINUTE = r"^([0-9]+)\+?([0-9]*)\z"
+
+
+def minute_parse_errors(matches: DataFrame) -> DataFrame:
+    """Incidents whose minute text is no number of minutes, per pattern of that text.
+
+    In a pattern a run of digits is written 9 and a run of letters a.  A raw
+    incident's minute text is what stands before its first white space.
+    """
+    errors = _incidents(matches).select(
+        "raw", F.coalesce("raw", "minute").alias("text"),
+        F.coalesce(F.regexp_replace("raw", r"(?Us)" + WS + r".*\z", ""), F.col("minute")).alias("minute"),
+    ).where(F.col("minute").isNotNull() & ~F.col("minute").rlike(MINUTE))
+    pattern = F.regexp_replace(F.regexp_replace("minute", "[0-9]+", "9"), r"\p{L}+", "a")
+    return errors.groupBy(pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count("raw").alias("raw_incidents"), F.min("text").alias("example")
+    )
+
+
+TIMELINE_FIELDS = ["INC", "H_Score", "A_Score"]
+
+
+def score_timelines(matches: DataFrame) -> DataFrame:
+    """One row per goal of every match, in order of play, with the score after it.
+
+    ``complete`` tells whether the goals lead to the recorded final score.
+    Goals are ordered inside each match's array, so no rows are shuffled.
+    """
+    number = lambda text: text.try_cast("decimal(38,0)")
+    placed = F.transform("INC", lambda x, i: F.struct(
+        number(F.regexp_extract(x["minute"], MINUTE, 1)).alias("played"),
+        F.coalesce(number(F.regexp_extract(x["minute"], MINUTE, 2)), F.lit(0)).alias("added"),
+        i.alias("place"), x["minute"].alias("minute"), x["team"].alias("side"), x["player"].alias("player"),
+        ((x["type"] == "Goal") & x["team"].isin("Home", "Away") & x["minute"].rlike(MINUTE)).alias("is_goal"),
+    ))
+    goals = matches.select(
+        "topic", "partition", "offset", "position", "H_Score", "A_Score",
+        F.array_sort(F.filter(placed, lambda x: x["is_goal"])).alias("goals"),
+    )
+    scored = lambda side, goals: F.size(F.filter(goals, lambda x: x["side"] == side)).cast("long")
+    complete = (scored("Home", F.col("goals")) == F.col("H_Score")) & (scored("Away", F.col("goals")) == F.col("A_Score"))
+    known = F.col("H_Score").isNotNull() & F.col("A_Score").isNotNull()
+    listed = goals.withColumn("complete", F.when(known, complete)).select("*", F.posexplode_outer("goals").alias("n", "goal"))
+    so_far = F.slice("goals", F.lit(1), F.col("n") + 1)
+    return listed.where(F.col("n").isNotNull()).select(
+        "topic", "partition", "offset", "position", (F.col("n") + 1).alias("goal_no"),
+        "goal.minute", "goal.side", "goal.player",
+        scored("Home", so_far).alias("home_goals"), scored("Away", so_far).alias("away_goals"), "complete",
+    )
+
+
 ODDS_FIELDS = ["Home", "Away", "Date", "Time", "H_BET", "X_BET", "A_BET"]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import match_reports as R
 from touchline.operators import matches as MT
 from touchline.session import cut_lineage
-from touchline.sources.sinks import TableSink, publish_tables
+from touchline.sources.sinks import SnapshotPublisher, TableSink, publish_tables
 from touchline.sources.topics import Topic
 
 SUMMARY_FIELDS = sorted(
@@ -43,23 +43,17 @@ def run_batch_reports(spark: SparkSession, topic: Topic, sink: TableSink) -> dic
     return publish_tables(sink, summary_tables(matches))
 
 
-def upsert_latest(spark: SparkSession, topic: Topic, sink: TableSink, table: str = "match_latest") -> DataFrame:
+def upsert_latest(spark: SparkSession, topic: Topic, serving: SnapshotPublisher, table: str = "match_latest") -> DataFrame:
     """Merge the latest version of each match key into the serving table ``table``.
 
-    The serving table is rewritten as a new version folder and then read
-    back; the merge keeps later versions only, so rerunning it over the same
-    messages leaves the table unchanged.
+    The merged table is written as a new version, to which readers switch when
+    it is complete; a failed run leaves the old one in place.  The merge keeps
+    later versions only, so rerunning it over the same messages changes no row.
     """
     incoming = R.latest_versions(MT.decode_matches(topic.read(spark), R.UPSERT_FIELDS))
-    fs_path = sink.path(table)
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(fs_path)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    current = sink.read(spark, table) if fs.exists(path) else None
-    merged = cut_lineage(R.merge_latest(current, incoming))
-    sink.write(merged, table)
-    out = sink.read(spark, table)
-    return out.select(
+    current = serving.read(table) if serving.current() else None
+    serving.publish({table: R.merge_latest(current, incoming)})
+    return serving.read(table).select(
         "Home", "Away", "Date", "Time", "League", "Round", "H_Score", "A_Score", "WIN",
         "total_match_goals", "source_partition", "source_offset",
     )

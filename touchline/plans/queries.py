@@ -20,6 +20,7 @@ from touchline.operators import match_reports as R
 from touchline.operators import messages as M
 from touchline.operators import matches as MT
 from touchline.operators import players as P
+from touchline.sources.sinks import SnapshotPublisher
 from touchline.sources.tables import read_table
 from touchline.sources.topics import Topic, file_topic
 from touchline.session import work_dir
@@ -45,13 +46,14 @@ def _csv(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 # --- batch summaries of the processed-matches topic -------------------------------------
 
-def _published(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    """Write ``df`` as ``table`` (replacing it) below the shared folder and return it read back."""
-    from touchline.sources.sinks import TableSink
+def _published(spark: SparkSession, df: DataFrame, table: str, tables: str | None) -> DataFrame:
+    """Replace ``table`` below the folder ``tables`` by a new version and return that.
 
-    sink = TableSink(work_dir(spark, table))
-    sink.write(df, table)
-    return sink.read(spark, table)
+    Without a folder the table goes to one of this run's own, below the shared folder.
+    """
+    publisher = SnapshotPublisher(spark, f"{tables.rstrip('/')}/{table}" if tables else work_dir(spark, table))
+    publisher.publish({table: df})
+    return publisher.read(table)
 
 
 def _match_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,19 +68,19 @@ def _incident_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return MT.incident_summary(_matches(spark, folder, MT.INCIDENT_SUMMARY_FIELDS))
 
 
-def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+def match_summary(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Decoded matches with teams, scores, result and total goals, written to the match_summary table."""
-    return _published(spark, _match_summary_rows(spark, folder), "match_summary")
+    return _published(spark, _match_summary_rows(spark, folder), "match_summary", tables)
 
 
-def team_summary(spark: SparkSession, folder: str) -> DataFrame:
+def team_summary(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Per-team totals over home and away sides with a team class, written to the team_summary table."""
-    return _published(spark, _team_summary_rows(spark, folder), "team_summary")
+    return _published(spark, _team_summary_rows(spark, folder), "team_summary", tables)
 
 
-def incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+def incident_summary(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
     """Unparsed incidents per match key with an importance class, written to the incident_summary table."""
-    return _published(spark, _incident_summary_rows(spark, folder), "incident_summary")
+    return _published(spark, _incident_summary_rows(spark, folder), "incident_summary", tables)
 
 
 def incident_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,6 +160,14 @@ def incident_type_counts(spark, folder):
     return R.incident_type_counts(_matches(spark, folder, R.INCIDENT_FIELDS))
 
 
+def incident_minute_parse_errors(spark, folder):
+    return R.minute_parse_errors(_matches(spark, folder, R.INCIDENT_FIELDS))
+
+
+def match_score_timelines(spark, folder):
+    return R.score_timelines(_matches(spark, folder, R.TIMELINE_FIELDS))
+
+
 def odds_implied_probabilities(spark, folder):
     return R.odds_implied_probabilities(_matches(spark, folder, R.ODDS_FIELDS))
 
@@ -197,13 +207,12 @@ def sampled_matches(spark, folder, fraction: float = 0.1, seed: int = 42):
                        total_match_goals(F.col("H_Score"), F.col("A_Score")).alias("total_match_goals"))
 
 
-def match_upsert_latest(spark, folder):
-    """Latest version per match key, merged into a serving table below the shared folder."""
+def match_upsert_latest(spark, folder, tables: str | None = None):
+    """Latest version per match key, merged into the serving table kept below ``tables``."""
     from touchline.plans.batch import upsert_latest
-    from touchline.sources.sinks import TableSink
 
-    sink = TableSink(work_dir(spark, "match_upsert_latest"))
-    return upsert_latest(spark, file_topic(folder, "match_messages"), sink)
+    serving = SnapshotPublisher(spark, f"{tables.rstrip('/')}/match_latest" if tables else work_dir(spark, "match_latest"))
+    return upsert_latest(spark, file_topic(folder, "match_messages"), serving)
 
 
 # --- message-level reports ---------------------------------------------------------------
@@ -224,15 +233,15 @@ def redelivered_player_events(spark, folder):
     return M.redelivered(read_table(spark, folder, "player_event_messages"))
 
 
-def match_message_quarantine(spark, folder):
+def match_message_quarantine(spark, folder, tables: str | None = None):
     """Match messages that give no match, with the reason, written to a quarantine table."""
-    return _published(spark, M.match_quarantine(read_table(spark, folder, "match_messages")), "match_quarantine")
+    return _published(spark, M.match_quarantine(read_table(spark, folder, "match_messages")), "match_quarantine", tables)
 
 
-def player_event_quarantine(spark, folder):
+def player_event_quarantine(spark, folder, tables: str | None = None):
     """Player-event messages that are not JSON objects, written to a quarantine table."""
     return _published(
-        spark, M.player_quarantine(read_table(spark, folder, "player_event_messages")), "player_event_quarantine"
+        spark, M.player_quarantine(read_table(spark, folder, "player_event_messages")), "player_event_quarantine", tables
     )
 
 
@@ -242,8 +251,9 @@ def player_event_quality(spark, folder):
 
 # --- player events in batch ---------------------------------------------------------------
 
-def player_totals_batch(spark, folder):
-    return P.player_totals(_events(spark, folder))
+def player_totals_batch(spark, folder, tables: str | None = None):
+    """The live player totals recomputed from the whole event topic, written to the player_totals table."""
+    return _published(spark, P.player_totals(_events(spark, folder)), "player_totals", tables)
 
 
 def player_goal_share(spark, folder):
@@ -293,15 +303,11 @@ def csv_incident_summary(spark, folder):
     return C.csv_incident_summary(C.listed_lines(files, lines))
 
 
-def csv_match_summary(spark, folder):
+def csv_match_summary(spark, folder, tables: str | None = None):
     """Match summary straight from the listed CSV lines, written to a match_summary table."""
-    from touchline.sources.sinks import TableSink
-
     files, lines = _csv(spark, folder)
     rows = C.csv_match_summary(C.clean_fields(C.with_row_ids(files, lines), keep=["row_id"]))
-    sink = TableSink(work_dir(spark, "csv_match_summary"))
-    sink.write(rows, "match_summary")
-    return sink.read(spark, "match_summary")
+    return _published(spark, rows, "match_summary", tables)
 
 
 def raw_incident_texts(spark, folder):
@@ -438,6 +444,26 @@ def stream_player_events_to_table(spark, folder):
     return read_appended(spark, table)
 
 
+def live_match_alerts(spark, folder):
+    """Hat-tricks and dismissals of the live topic, each appended once to the alerts table."""
+    from touchline.streaming.events import match_alerts
+    from touchline.streaming.live import Trigger, read_appended
+
+    table, checkpoint = _stream_dirs(spark, "match_alerts")
+    match_alerts(spark, file_topic(folder, "player_event_messages"), table, checkpoint, Trigger(available_now=True))
+    return read_appended(spark, table)
+
+
+def repair_player_events(spark, folder):
+    """Repaired events, published to a topic of clean events; messages without an event are quarantined."""
+    from touchline.streaming.events import read_repaired, repair_events
+    from touchline.streaming.live import Trigger
+
+    table, checkpoint = _stream_dirs(spark, "repaired_events")
+    repair_events(spark, file_topic(folder, "player_event_messages"), table, checkpoint, Trigger(available_now=True))
+    return read_repaired(spark, table)
+
+
 # --- team strength over the results graph -------------------------------------------------
 
 def team_components(spark, folder):
