@@ -12,28 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.schemas import PLAYER_EVENT
-from touchline.functions.text import WS
-
 
 #: What Spark's JSON reader takes beyond the standard is switched off.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def match_array(text: Column, match: T.StructType) -> Column:
-    """Matches carried by one message: array<match> or null.
+def match_array_by_element(text: Column, match: T.StructType) -> Column:
+    """An array payload read element by element; other payloads give null.
 
-    An array gives one match per element, a lone object one match, anything
-    else (null, empty, [] , invalid JSON, a scalar) no match.  Spark's reader
-    gives up on a whole array when one element is not an object, so such
-    arrays are read again element by element; a null or non-object element
-    then yields an all-null match.
+    Spark's reader gives up on a whole array when one element is not an
+    object.  Here a null or non-object element yields an all-null match.
     """
-    direct = F.from_json(text, T.ArrayType(match), STRICT)
-    return F.when(direct.isNotNull(), direct).otherwise(match_array_by_element(text, match))
-
-
-def match_array_by_element(text: Column, match: T.StructType) -> Column:
-    """An array payload read element by element; other payloads give null."""
     elements = F.from_json(text, T.ArrayType(T.StringType()), STRICT)
     return F.transform(elements, lambda e: F.from_json(e, match, STRICT))
 
@@ -41,21 +30,3 @@ def match_array_by_element(text: Column, match: T.StructType) -> Column:
 def player_event(text: Column) -> Column:
     """One player event; a value that is not a JSON object gives all-null fields."""
     return F.from_json(text, PLAYER_EVENT, STRICT)
-
-
-def payload_kind(text: Column) -> Column:
-    """Classify a decoded payload: null, empty, invalid, array, object or scalar.
-
-    Returns one of 'null value', 'empty', 'invalid json', 'array', 'object'
-    or 'scalar' (valid JSON that is neither an array nor an object).
-    """
-    trimmed = F.regexp_replace(text, r"(?U)^" + WS + r"+|" + WS + r"+\z", "")
-    parsed = F.try_parse_json(text)
-    return (
-        F.when(text.isNull(), "null value")
-        .when(trimmed == "", "empty")
-        .when(parsed.isNull(), "invalid json")
-        .when(trimmed.startswith("["), "array")
-        .when(trimmed.startswith("{"), "object")
-        .otherwise("scalar")
-    )

@@ -51,16 +51,17 @@ def file_starts(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_row_ids(files: DataFrame, lines: DataFrame, start_id: int = 1) -> DataFrame:
+def with_row_ids(files: DataFrame, lines: DataFrame, start_id: int = 1, starts: DataFrame | None = None) -> DataFrame:
     """Listed lines with a gap-free ``row_id`` in (file_ordinal, line_no) order.
 
     Lines are numbered inside each listed file in bounded buckets of
     ``line_no`` (so a huge file is spread over many tasks), then offset by the
-    file's first id.  ``start_id`` is the id of the very first line.
+    file's first id.  ``start_id`` is the id of the very first line;
+    ``starts`` is the result of :func:`file_starts` if it is known already.
     """
     tagged = listed_lines(files, lines)
     numbered = ordinal_within(tagged, ["file_ordinal"], "line_no", out="_k")
-    starts = file_starts(files, lines).select("file_ordinal", "first_row_id")
+    starts = (file_starts(files, lines) if starts is None else starts).select("file_ordinal", "first_row_id")
     return numbered.join(starts, "file_ordinal").withColumn(
         "row_id", (F.col("first_row_id") + F.col("_k") - 1 + (start_id - 1)).cast("long")
     ).drop("_k", "first_row_id")
@@ -235,14 +236,6 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_all_fields(lines: DataFrame) -> DataFrame:
-    """All 62 fields with missing-value spellings turned into null (still text)."""
-    return lines.select(
-        *[c for c in lines.columns if c not in set(CSV_FIELD_NAMES)],
-        *[clean_text(F.col(c)).alias(c) for c in CSV_FIELD_NAMES],
-    )
-
-
 # --- reference SQL (DuckDB) over csv_files and match_csv, for checking the operators above ---
 
 def _sql_text(text: str) -> str:

@@ -90,9 +90,3 @@ def top_n_per_group(
     kept = first.where(F.col("_r") <= n).drop("_r", "_salt")
     final = kept.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return final.where(F.col(out) <= n)
-
-
-def share_of_total(df: DataFrame, count_col: str, out: str = "share") -> DataFrame:
-    """``count_col`` divided by its sum over all rows (for small, already aggregated tables)."""
-    total = F.sum(count_col).over(Window.partitionBy())
-    return df.withColumn(out, F.col(count_col) / total)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.incidents import incident_map, parse_incidents
-from touchline.functions.text import MISSING_TOKENS
+from touchline.functions.text import MISSING_TOKENS, NUMBER
 from touchline.operators.csv_lines import file_starts, with_row_ids
 from touchline.schemas import CSV_FIELD_NAMES, JSON_NAME
+from touchline.session import write_and_reload
 from touchline.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -39,8 +40,9 @@ def _missing_sql(name: str) -> str:
 
 
 def numeric_flags_sql(name: str) -> str:
-    """SQL text of the per-file flag: every non-missing value of the field reads as a number."""
-    return f"coalesce(bool_and({_missing_sql(name)} OR try_cast(`{name}` AS DOUBLE) IS NOT NULL), true)"
+    """SQL text of the per-file flag: every non-missing value of the field reads as a finite number."""
+    finite = f"abs(try_cast(`{name}` AS DOUBLE)) < double('Infinity')"
+    return f"coalesce(bool_and({_missing_sql(name)} OR coalesce(`{name}` RLIKE {_sql_text(NUMBER)} AND {finite}, false)), true)"
 
 
 def json_value_sql(name: str) -> str:
@@ -84,11 +86,6 @@ def encode_messages(numbered: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def missing_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Listed files that have no lines (missing or header only)."""
-    return file_starts(files, lines).where(F.col("line_count") == 0).select("file_ordinal", "file_name")
-
-
 def ingest_matches(
     files: DataFrame,
     lines: DataFrame,
@@ -101,11 +98,10 @@ def ingest_matches(
     and the returned rows are read back from what was published, so the
     encoding is not computed twice.
     """
-    gaps = missing_files(files, lines)
-    n_missing = gaps.count()
-    if n_missing:
-        log.warning("%d listed match files have no lines and are skipped", n_missing)
-    numbered = with_row_ids(files, lines, start_id=start_id)
+    starts, _ = write_and_reload(file_starts(files, lines), "file-starts")
+    for gap in starts.where("line_count = 0").orderBy("file_ordinal").toLocalIterator():
+        log.warning("match file %d (%s) has no lines and is skipped", gap.file_ordinal, gap.file_name)
+    numbered = with_row_ids(files, lines, start_id, starts)
     messages = encode_messages(numbered, numeric_columns(lines))
     if topic is None:
         return messages

@@ -2,8 +2,8 @@
 
 Parts are read in list order and bound by column *name*, never by position:
 one Spark read over files with different headers would silently swap
-reordered columns.  Instead the header line of every part is read in one
-job, parts are grouped by their exact header, and each group is read once
+reordered columns.  Instead the header line of every part is read first,
+parts are grouped by their exact header, and each group is read once
 with a schema in that header's order (so the number of reads is the number
 of distinct headers, not of files).  The groups are then unioned by name,
 fields a part lacks become null, and every value stays text exactly as the
@@ -19,11 +19,12 @@ import io
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.schemas import CSV_FIELD_NAMES
+from touchline.session import write_and_reload
 
 log = logging.getLogger(__name__)
 
@@ -33,44 +34,39 @@ HEADER_TO_COLUMN = {"OVER_2.5": "OVER_2_5", "OVER_3.5": "OVER_3_5", "Game Link":
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _plain_path(col):
-    """A file URI or path as a bare path (no scheme or authority)."""
-    return F.regexp_replace(col, _SCHEME, "")
+def _row_path(uri: Column) -> Column:
+    """The path in a row's file URI, without scheme or authority and unescaped."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _SCHEME, "")
 
 
-def _existing_files(spark: SparkSession, parts: list[tuple[int, str, str]]) -> list[tuple[int, str, str]]:
-    """(ordinal, name, data file path) for every data file of every part that exists."""
+def _data_files(spark: SparkSession, parts: list[tuple[int, str, str]]) -> list[tuple[int, str, str, str, str]]:
+    """(ordinal, name, path, location, header) of every data file of every part that exists.
+
+    Of each file only its first line is read.
+    """
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     found = []
-    for ordinal, name, path in parts:
-        p = jvm.org.apache.hadoop.fs.Path(path)
+    for ordinal, name, location in parts:
+        p = jvm.org.apache.hadoop.fs.Path(location)
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
-            log.warning("part %d (%s) is missing at %s and is skipped", ordinal, name, path)
-            continue
-        if fs.getFileStatus(p).isFile():
-            found.append((ordinal, name, p.toUri().getPath()))
+            log.warning("part %d (%s) is missing at %s and is skipped", ordinal, name, location)
             continue
         for st in fs.listStatus(p):
-            child = st.getPath()
-            if st.isFile() and not child.getName().startswith(("_", ".")):
-                found.append((ordinal, name, child.toUri().getPath()))
+            path = st.getPath()
+            if not st.isFile() or path.getName().startswith(("_", ".")):
+                continue
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+            try:
+                header = reader.readLine()
+            finally:
+                reader.close()
+            if header is not None:
+                found.append((ordinal, name, path.toUri().getPath(), path.toString(), header))
     return found
 
 
-def _headers(spark: SparkSession, files: list[str]) -> dict[str, str]:
-    """The first line of each file, read in one job over the first block of every file."""
-    lines = spark.read.text(files).select(
-        _plain_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        "value",
-    ).where(F.col("block") == 0)
-    first = lines.groupBy("path").agg(F.min_by("value", "_seq").alias("header"))
-    return {r["path"]: r["header"] for r in first.collect()}
-
-
 def _parse_header(line: str) -> list[str]:
     return next(csv.reader(io.StringIO(line.lstrip("﻿"))))
 
@@ -82,16 +78,15 @@ def read_csv_parts(spark: SparkSession, parts: list[tuple[int, str, str]]) -> Da
     CSV files, each with its own header line.  Quoted fields may hold commas,
     doubled quotes and line breaks.
     """
-    files = _existing_files(spark, parts)
+    files = _data_files(spark, parts)
     schema = T.StructType([
         T.StructField("file_ordinal", T.IntegerType()), T.StructField("source_file", T.StringType()),
         T.StructField("path", T.StringType()),
     ])
-    listing = spark.createDataFrame(files, schema)
-    headers = _headers(spark, [f[2] for f in files]) if files else {}
-    groups: dict[str, list[str]] = {}
-    for path, header in headers.items():
-        groups.setdefault(header, []).append(path)
+    listing = spark.createDataFrame([f[:3] for f in files], schema)
+    groups: dict[str, set[str]] = {}
+    for *_, location, header in files:
+        groups.setdefault(header, set()).add(location)
     reads = []
     for header, paths in groups.items():
         names = _parse_header(header)
@@ -101,10 +96,10 @@ def read_csv_parts(spark: SparkSession, parts: list[tuple[int, str, str]]) -> Da
             .option("header", True).option("escape", '"').option("multiLine", True)
             .option("mode", "PERMISSIVE").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(paths)
+            .csv(sorted(paths))
         )
         df = df.select(
-            _plain_path(F.col("_metadata.file_path")).alias("path"),
+            _row_path(F.col("_metadata.file_path")).alias("path"),
             F.monotonically_increasing_id().alias("_seq"),
             *[F.col(f"`{n}`").alias(HEADER_TO_COLUMN.get(n, n)) for n in names],
         )
@@ -117,19 +112,14 @@ def read_csv_parts(spark: SparkSession, parts: list[tuple[int, str, str]]) -> Da
     for c in CSV_FIELD_NAMES:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
-    # a part is never split (multi-line CSV), so ids rise in line order within each file
-    line_no = F.row_number().over(Window.partitionBy("path").orderBy("_seq"))
-    numbered = rows.withColumn("_line_in_file", line_no)
-    # a part folder may hold several files: they follow each other in name order
-    per_file = numbered.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    file_start = per_file.join(listing, "path").withColumn(
-        "_before",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy("file_ordinal").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-        ), F.lit(0)),
-    ).select("path", "file_ordinal", "source_file", "_before")
-    return numbered.join(file_start, "path").select(
-        "file_ordinal", "source_file",
-        (F.col("_before") + F.col("_line_in_file")).cast("int").alias("line_no"),
-        *CSV_FIELD_NAMES,
+    # A file whose fields may hold line breaks is read by one task, so its lines have consecutive ids.
+    lines, _ = write_and_reload(rows, "csv-lines")
+    per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    # A part folder may hold several files: they follow each other in name order.
+    earlier = Window.partitionBy("file_ordinal").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    file_start = per_file.join(listing, "path").select(
+        "path", "file_ordinal", "source_file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
+    return lines.join(file_start, "path").select(
+        "file_ordinal", "source_file", (F.col("_seq") + F.col("_shift") + 1).cast("int").alias("line_no"), *CSV_FIELD_NAMES
     )
