@@ -171,7 +171,7 @@ def test_language_model_matches_a_normalised_one(spark):
         single = {w: p * (1 - left) for w, p in single.items()}
 
     def after(v):
-        kept = {w: of_pairs[c - 1] * c / (n[v] + 0.5) for (u, w), c in pairs.items() if u == v and c >= language_model.MIN_PAIRS}
+        kept = {w: of_pairs[c - 1] * c / (n[v] + 0.5) for (u, w), c in pairs.items() if u == v}
         weight = (1 - sum(kept.values())) / (1 - sum(single[w] for w in kept)) if v in n else 1.0
         chances = {w: kept.get(w, weight * p) for w, p in single.items()}
         assert sum(chances.values()) + weight * left == pytest.approx(1)

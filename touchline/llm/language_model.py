@@ -3,8 +3,8 @@
 Counts of words and of pairs of neighbouring words are discounted by
 Good-Turing estimates.  What the pairs after a word leave of its probability
 is spread over all other words in proportion to their own chance, with a
-weight that makes the sum exactly one.  Pairs seen fewer than ``MIN_PAIRS``
-times have no estimate of their own; their share goes to that backoff.
+weight that makes the sum exactly one.  Every pair that was seen, even once,
+has an estimate of its own.
 
 With A(x) = log P(x) + log backoff(x), a text's score is the sum of A over its
 words plus, for each pair with an estimate, what the pair's probability
@@ -31,7 +31,6 @@ from touchline.session import write_and_reload
 
 #: Counts up to this are discounted; larger ones are trusted.
 TRUSTED = 5
-MIN_PAIRS = 4
 #: Words and pairs that every task gets.
 SHIPPED_WORDS, SHIPPED_PAIRS = 1 << 18, 1 << 19
 #: Tokens that a task counts before it passes them on.
@@ -77,12 +76,8 @@ def _blocks(table: pa.Table, column: str = "data") -> pa.Table:
     return pa.concat_tables([pa.ipc.open_stream(b).read_all() for b in table[column].to_pylist()])
 
 
-def ngram_counts(docs: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
-    """Counts over all ``docs`` (text): kind, before, word, key and n, written in a folder for each kind.
-
-    kind 0: words; kind 1: pairs seen at least ``min_pairs`` times; kind 2: in
-    ``n``, how many pairs were seen ``key`` times, for the smallest counts.
-    """
+def ngram_counts(docs: DataFrame) -> DataFrame:
+    """Counts over all ``docs`` (text): kind (0 word, 1 pair), before, word, key and n."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -114,13 +109,7 @@ def ngram_counts(docs: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
         word, n = found["word"].to_numpy(), found["n"].to_numpy()
         before = found["before"].to_numpy() if kind else word
         key, first, group = np.unique(_pair_keys(before, word) if kind else word, return_index=True, return_inverse=True)
-        total = np.bincount(group, n).astype(np.int64)
-        keep = total >= (min_pairs if kind else 1)
-        columns = [np.full(keep.sum(), kind), before[first][keep], word[first][keep], key[keep].view(np.int64), total[keep]]
-        if kind:
-            small = np.arange(1, TRUSTED + 2)
-            extra = [np.full(len(small), 2), 0 * small, 0 * small, small, np.bincount(np.minimum(total, TRUSTED + 2), minlength=TRUSTED + 3)[small]]
-            columns = [np.concatenate([c.astype(np.int64), e]) for c, e in zip(columns, extra, strict=True)]
+        columns = [np.full(len(key), kind), before[first], word[first], key.view(np.int64), np.bincount(group, n)]
         return pa.table({name: pa.array(c.astype(np.int64)) for name, c in zip(["kind", "before", "word", "key", "n"], columns, strict=True)})
 
     packed = docs.select("text").mapInArrow(count, "kind int, part int, data binary")
@@ -167,8 +156,7 @@ def train(docs: DataFrame) -> Katz:
     if not tokens:
         empty = spark.createDataFrame([], "kind long, key long, n long, value double, base double")
         return Katz(empty, 0, 0.0, 0.0)
-    rare = {r: n for r, n in words.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()}
-    rare_pairs = {r: n for r, n in counts.where("kind = 2").groupBy("key").agg(F.sum("n")).collect()}
+    rare, rare_pairs = (dict(map(tuple, t.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect())) for t in (words, pairs))
 
     def discounted(seen: dict[int, int]) -> Column:
         kept = F.array(*map(F.lit, good_turing(seen)))
