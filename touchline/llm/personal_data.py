@@ -67,11 +67,12 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     }
     names = list(PATTERNS)
     score = F.lit(0.0)
-    for kind, (alone, words) in CERTAINTY.items():
-        near = F.when(F.lower("before").rlike(words), CONTEXT_WEIGHT).otherwise(0.0)
+    for kind, (alone, _) in CERTAINTY.items():
+        near = F.when(F.col("named"), CONTEXT_WEIGHT).otherwise(0.0)
         sure = F.when(F.coalesce(confirmed.get(kind, F.lit(True)), F.lit(False)), F.least(F.lit(1.0), near + alone)).otherwise(0.0)
         score = F.when(F.col("kind") == names.index(kind), sure).otherwise(score)
-    return pattern_matches(docs, PATTERNS).withColumn("score", score).withColumn("valid", F.col("score") >= THRESHOLD)
+    words = {kind: w for kind, (_, w) in CERTAINTY.items()}
+    return pattern_matches(docs, PATTERNS, words).withColumn("score", score).withColumn("valid", F.col("score") >= THRESHOLD)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
