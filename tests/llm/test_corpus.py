@@ -126,10 +126,12 @@ def test_personal_data_spans(spark):
     # Numbers and addresses are made up; the card and account pass their checksums.
     texts = ["é a.b@c.de x", "4111 1111-1111 1111, 4111111111111112", "256.1.1.1 1.2.3.4.5.6.7.8", "call 555-123-4567 or 555-123-9999 0", "DE89 3704 0044 0532 0130 00", None]
     texts += ["SSN 123-45-6789, 321-54-9876, 123-45-6780, 123-45-6781, 123-45-6782", f"SSN 123-45-6789 {'x' * 48} 321-54-9876"]
+    texts += [f"DE89 3704 0044 0532 0130 00 {after}" for after in ("Please", "12 000", "EUR")] + ["DE89370400440532013000 Bank"]
     spans = span_lists(personal_data.personal_spans(documents(spark, texts)), list(personal_data.PATTERNS), personal_data.BASE)
     assert [r.spans for r in spans.orderBy("doc_id").collect()] == [
         "email:2:10", "card:0:19", "ip:10:17,ip:18:25", "national_phone:5:17,national_phone:21:33", "iban:0:27", "",
         ",".join(f"social_security:{i}:{i + 11}" for i in range(4, 57, 13)), "social_security:4:15",
+        *["iban:0:27"] * 3, "iban:0:22",
     ]
 
 
