@@ -146,6 +146,17 @@ def test_secrets_are_found_and_blanked(spark):
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == ['[SECRET]" x', "key [SECRET] end", texts[2], None]
 
 
+def test_names_with_dates_and_numbers_are_no_secrets(spark):
+    # Invented names and credentials.
+    words = "information retrieval systems understand questions about internationalization and backup archive customer invoice reports".split()
+    keys = [f"{random.Random(i).getrandbits(160):040x}" for i in range(60)]
+    ratios = secrets.train(secrets.labelled_strings(documents(spark, [" ".join(words), *keys])))
+    names = ["backup-2024-01-15-final", "archive/2024/05/17/page-12", "invoice-000123-customer-4567"]
+    texts = [f"see {name} here" for name in [*names, "aK3jd9Xk2Lq8Zm4Vb7Nw1Rt6"]]
+    cleaned = secrets.without_secrets(documents(spark, texts), ratios)
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [*texts[:3], "see [SECRET] here"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # "blarg" stands for an insult, with endings that training never shows.
     rng = random.Random(4)

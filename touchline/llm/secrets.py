@@ -24,6 +24,8 @@ PATTERNS = {
     "random": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
 }
 BASE = ["assign", "access", "hex"]
+#: What the model of ordinary strings learns from: the characters of "random", so that it knows dates, paths and numbers too.
+ORDINARY = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{6,40}+(?![A-Za-z0-9+/_-])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Nats per character above which a token counts as random.
 THRESHOLD = 1.0
@@ -70,9 +72,11 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """token and random: values in the known forms of secrets, and the long words of ordinary texts.
+    """token and random: values in the known forms of secrets, and the long words, numbers and paths outside them.
 
     Both come from at most ``SAMPLE_TEXTS`` texts of each sort, chosen by hash.
+    As prose has few names with digits, each ordinary string also stands in one
+    made with a date and a number.
     """
     forms = "|".join(PATTERNS[k] for k in ("access", "hex"))
     by_hash = F.xxhash64("doc_id", F.lit(9))
@@ -80,10 +84,16 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     secret = texts.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(forms), F.lit(0))).alias("token"))
     secret = secret.orderBy(by_hash, "token").limit(SAMPLE_STRINGS).select("token", F.lit(1).alias("random"))
     chosen = F.broadcast(texts.select("doc_id").distinct().orderBy(by_hash, "doc_id").limit(SAMPLE_TEXTS))
+    known = "|".join(f"(?:{PATTERNS[k]})" for k in BASE)
     plain = texts.join(chosen, "doc_id").select(
-        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9_-])[A-Za-z_-]{6,40}+(?![A-Za-z0-9])"), F.lit(0))).alias("token")
+        "doc_id", F.explode(F.regexp_extract_all(F.regexp_replace("text", known, " "), F.lit(ORDINARY), F.lit(0))).alias("token")
     )
-    plain = plain.orderBy(F.xxhash64("token"), "doc_id").limit(SAMPLE_STRINGS).select("token", F.lit(0).alias("random"))
+    plain = plain.orderBy(F.xxhash64("token"), "doc_id").limit(SAMPLE_STRINGS)
+    draw = lambda n, seed: F.pmod(F.xxhash64("token", F.lit(seed)), F.lit(n)).cast("int")
+    mark = F.get(F.array(*map(F.lit, "-_/")), draw(3, 1))
+    day = F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), draw(20_000, 2)), "yyyy-MM-dd")
+    named = F.replace(F.concat_ws("-", "token", day, draw(10_000, 3).cast("string"), "token"), F.lit("-"), mark)
+    plain = plain.select(F.explode(F.array("token", named)).alias("token"), F.lit(0).alias("random"))
     return secret.unionByName(plain)
 
 
