@@ -75,14 +75,29 @@ ODD = [
 @pytest.mark.parametrize("shipped_pairs", [0, 8, alignment.SHIPPED_PAIRS])
 def test_odd_texts(spark, paths, plain, shipped_pairs):
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in enumerate(ODD)], "doc_id long, text string, row int, pair int")
-    found = alignment.alignment_report(alignment.align(docs, *paths), shipped_pairs).collect()
+    found = alignment.alignment_report(docs, *paths, shipped_pairs).collect()
     assert {r.doc_id: tuple(r[1:]) for r in found} == dict(enumerate(expected(ODD, plain)))
     assert len(found) == len(ODD) and all(tuple(found[i][1:]) == ZEROS for i in range(len(ODD)) if found[i].doc_id in (0, 1, 6))
 
 
+def test_groups_cover_the_same_bytes(spark, paths):
+    texts = ["Über  uns: 12,5 % mehr", None, "a▁b", "plain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in alignment.align(docs, *paths).collect()}
+    both = alignment.Tokenizers(open(paths[0], encoding="utf-8").read(), open(paths[1], "rb").read())
+    for i, text in enumerate(texts):
+        ends = [np.cumsum([spelt.sizes[x] for x in ids]) for spelt, ids in ((both.a_spelling, found[i].a_ids), (both.b_spelling, found[i].b_ids))]
+        places = [np.cumsum(groups) - 1 for groups in (found[i].a_groups, found[i].b_groups)]
+        if i in (1, 2):
+            assert not found[i].a_ids and not found[i].b_groups
+        else:
+            assert ends[0][places[0]].tolist() == ends[1][places[1]].tolist() == np.intersect1d(*ends).tolist()
+            assert both.a_spelling.take(np.array(found[i].a_ids)).tobytes().decode() == " " + text
+
+
 def test_no_texts(spark, paths):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert alignment.alignment_report(alignment.align(docs, *paths)).collect() == []
+    assert alignment.alignment_report(docs, *paths).collect() == []
 
 
 def test_common_ends():
@@ -95,12 +110,18 @@ def test_common_ends():
             assert (found[0] == i).all() and (found[1] == j).all() and len(found[0]) == len(i)
 
 
-def test_long_texts_are_encoded_as_a_whole(paths, monkeypatch):
-    monkeypatch.setattr(alignment, "SEGMENT_CHARS", 7)
+@pytest.mark.parametrize("segment_chars", [7, alignment.SEGMENT_CHARS])
+def test_pieces_are_encoded_as_whole_texts(paths, monkeypatch, segment_chars):
+    monkeypatch.setattr(alignment, "SEGMENT_CHARS", segment_chars)
     both = alignment.Tokenizers(open(paths[0], encoding="utf-8").read(), open(paths[1], "rb").read())
-    for text in ["It isn't  so long,   but it is cut\n often. " * 9, "no_blanks" * 40, " lead", "trail ", "a b c d e f g h i j "]:
-        a, b = both.encode(text)
-        assert a.tolist() == both.a.encode_ordinary(" " + text) and b.tolist() == both.b.encode(text)
+    texts = [
+        "It isn't  so long,   but it is cut\n often. " * 9, "no_blanks" * 40, " lead", "trail ", "a b c d e f g h i j ", "tabs\t \tand\n\n lines \n",
+        "\x1c odd \x1f separators\x1d x", "wide\u2003 \u3000blanks \u00a0", " " * 50_000, "x" + " " * 50_000 + "\n" * 50_000 + "y", "\t" * 50_000 + " z\n",
+    ]
+    found = both.align(texts)
+    a, b = (np.split(ids, np.cumsum(sizes)[:-1]) for ids, sizes in map(found.of_texts, ("a_ids", "b_ids")))
+    for i, text in enumerate(texts):
+        assert a[i].tolist() == both.a.encode_ordinary(" " + text) and b[i].tolist() == both.b.encode(text), text[:20]
 
 
 def test_documents(spark, folder, plain):
