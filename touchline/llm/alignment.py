@@ -47,10 +47,12 @@ _PIECE = re.compile(r" (\s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?)")
 _PIECE_END = re.compile(r"\S (?=\s*\S)")
 #: Long texts are cut into pieces, and pieces encoded, in segments of about this many characters.
 SEGMENT_CHARS = 1 << 16
+#: Bytes of the texts that are aligned together.
+GROUP_BYTES = 2 << 20
 #: The most pairs of ids that every task gets the counts of.
 SHIPPED_PAIRS = 1 << 20
-#: Links that a task counts before it passes them on.
-HELD_LINKS = 4_000_000
+#: Links that a task counts before it passes them on, and texts whose links it looks up together.
+HELD_LINKS, LINK_ROWS = 2_000_000, 256
 
 
 def byte_vocabulary(content: str) -> dict[bytes, int]:
@@ -65,14 +67,15 @@ class Lists:
     """Lists of numbers, held one after the other."""
 
     def __init__(self, values: np.ndarray, sizes: np.ndarray):
-        self.values, self.sizes = values, sizes
-        self.starts = np.cumsum(sizes) - sizes
+        self.values, self.sizes = values, sizes.astype(np.int32)
+        self.starts = np.cumsum(sizes, dtype=np.int32) - self.sizes
 
     def take(self, at: np.ndarray) -> np.ndarray:
         """The lists at some places, joined."""
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        return self.values[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        places = np.repeat(self.starts[at] - np.cumsum(sizes, dtype=np.int32) + sizes, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.values[places]
 
 
 def _spelling(spelt: list[bytes]) -> Lists:
@@ -163,7 +166,7 @@ class Tokenizers:
             tokens[side + "_ids"] = Lists(ids, np.diff(np.searchsorted(end, piece_ends, "right"), prepend=0))
             groups = np.diff(np.searchsorted(end[place], piece_ends, "right"), prepend=0)
             tokens[side + "_groups"] = Lists(np.diff(place, prepend=-1), groups)
-            tokens[side + "_links"] = Lists(ids[place], groups)
+            tokens[side + "_links"] = Lists(ids[place].astype(np.int32), groups)
         return Aligned(tokens, of_texts)
 
 
@@ -210,7 +213,7 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _column(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(values.astype(np.int32)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(values.astype(np.int32, copy=False)))
 
 
 class TokenizerFiles:
@@ -237,7 +240,7 @@ def align(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = files.load()
-        for rows, texts in text_groups(batches):
+        for rows, texts in text_groups(batches, group_bytes=GROUP_BYTES):
             found = both.align([text.decode() for text in texts])
             yield pa.RecordBatch.from_arrays([rows["doc_id"], *(_column(*found.of_texts(c)) for c in names)], ["doc_id", *names])
 
@@ -255,7 +258,7 @@ def described_alignments(docs: DataFrame, byte_path: str, piece_path: str) -> Da
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = files.load()
         marks = [id_marks(len(x.sizes), last) for x, last in ((both.a_spelling, "|"), (both.b_spelling, ";"))]
-        for rows, texts in text_groups(batches):
+        for rows, texts in text_groups(batches, group_bytes=GROUP_BYTES):
             found = both.align([text.decode() for text in texts])
             written = written_pieces(found.tokens, *marks)
             digests = [sha256(b"".join(map(written.__getitem__, p.tolist()))[:-1]).hexdigest() if len(p) else "" for p in found.pieces]
@@ -268,10 +271,13 @@ def described_alignments(docs: DataFrame, byte_path: str, piece_path: str) -> Da
     return numbered.mapInArrow(encode, ", ".join(map(" ".join, zip(names, kinds, strict=True))))
 
 
-def _links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of ids (A's in the upper half) of each link of some rows, and the place of its row."""
-    a, b = (rows[c].flatten().to_numpy().astype(np.int64) for c in ("a_links", "b_links"))
-    return (a << 32) | b, np.repeat(np.arange(rows.num_rows), np.diff(rows["a_links"].offsets.to_numpy()))
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Few rows at a time, with the pair of ids (A's in the upper half) of each of their links, and the place of its row."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINK_ROWS):
+            rows = batch.slice(start, LINK_ROWS)
+            a, b = (rows[c].flatten().to_numpy().astype(np.int64) for c in ("a_links", "b_links"))
+            yield rows, (a << 32) | b, np.repeat(np.arange(rows.num_rows), np.diff(rows["a_links"].offsets.to_numpy()))
 
 
 def pair_counts(described: DataFrame) -> DataFrame:
@@ -279,8 +285,8 @@ def pair_counts(described: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in batches:
-            held.append(_links(batch)[0])
+        for _, pairs, _ in _links(batches):
+            held.append(pairs)
             if sum(map(len, held)) > HELD_LINKS:
                 yield counted(held)
                 held = []
@@ -344,8 +350,7 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str, shipped_p
         return place, known[place] == pairs
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, row = _links(batch)
+        for batch, pairs, row in _links(batches):
             place, there = found(pairs)
             n_best, count_sum = np.zeros((2, batch.num_rows), np.int64)
             if there.any():
@@ -354,8 +359,7 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str, shipped_p
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(n_best), pa.array(count_sum)], [*kept, "n_best", "count_sum"])
 
     def other_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs, row = _links(batch)
+        for batch, pairs, row in _links(batches):
             other = np.flatnonzero(~found(pairs)[1])
             yield pa.record_batch({"row": batch["row"].take(pa.array(row[other])), "pair": pa.array(pairs[other])})
 

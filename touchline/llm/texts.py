@@ -16,14 +16,16 @@ SLICE_BYTES = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
-def text_groups(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_groups(
+    batches: Iterator[pa.RecordBatch], text_col: str = "text", group_bytes: int = GROUP_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """The batches cut into runs of rows of bounded text size, each with its texts as UTF-8 (null: empty)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         column = batch.column(batch.schema.get_field_index(text_col)).cast(pa.binary())
         sizes = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1])
-        group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // group_bytes
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]]).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
             yield batch.slice(start, end - start), [t or b"" for t in column.slice(start, end - start).to_pylist()]
