@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import logging
+import random
+
+import pytest
 
 from touchline.operators import csv_lines as C
 from touchline.plans.ingest import ingest_matches
 from touchline.schemas import CSV_FIELD_NAMES, JSON_NAME
-from touchline.sources.csv_parts import read_csv_parts
+from touchline.sources.csv_parts import read_csv_parts, read_rows
 from touchline.sources.topics import Topic
 
 
@@ -66,3 +70,29 @@ def test_parts_are_read_by_column_name_in_list_order(spark, tmp_path, caplog):
         (1, "two", 1, "W", "V", None, None), (1, "two", 2, "U", "T", None, None), (1, "two", 3, "Y", "X", None, None),
         (3, "one", 1, "Ayr", 'Bex, "B"\nand C', "True", None), (3, "one", 2, "Cod", None, "NA", None),
     ]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_part_is_read_in_many_ranges(spark, tmp_path, end):
+    """Fields with line breaks, quotes and commas come back as the csv module reads them, wherever a range ends."""
+    rng = random.Random(7)
+    pieces = ["a", "B c", ",", '"', end, end + end, "é", " ", "x" * 30]
+    rows = [["".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(3)] for _ in range(400)]
+    rows[100] = ["x", end.join(["long"] * 300), "y"]
+    path = tmp_path / "large.csv"
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f, lineterminator=end, quoting=csv.QUOTE_ALL)
+        writer.writerow(["Away", "Game Link", "Home"])
+        writer.writerows(rows[:200])
+        f.write(end + end)
+        writer.writerows(rows[200:])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        ranges = read_rows(spark, [str(path)])[1]
+        found = read_csv_parts(spark, [(1, "large", str(path))]).select("line_no", "Away", "Game_Link", "Home").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert ranges.count() > 10
+    assert [tuple(r)[1:] for r in sorted(found, key=lambda r: r.line_no)] == [tuple(x or None for x in row) for row in rows]
+    assert sorted(r.line_no for r in found) == list(range(1, 401))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from touchline.operators.matches import decode_matches, match_summary
+from touchline.operators.messages import match_quarantine, player_quarantine
 from touchline.operators.players import decode_events, player_totals
 from touchline.schemas import MESSAGE_DDL
 
@@ -78,3 +79,47 @@ def test_event_shapes(spark):
     assert totals[("Pel", 7)] == (2, 1, 1, 0, 3)
     assert totals[(None, 8)] == (0, 0, 0, 1, 1)
     assert totals[(None, None)][4] == 4
+
+
+# Made-up messages that a lenient reader takes for matches or events, and the reason why they are none.
+INVALID = {
+    '[{"Home": "A"}] junk': "invalid json",
+    '{"Home": "A"} {"Home": "B"}': "invalid json",
+    '[{"Home": "A"}], [{"Home": "B"}]': "invalid json",
+    '[{"Home": "A"}]]': "invalid json",
+    b'[{"Home": "\xff"}]': "invalid json",
+    "{'Home': 'A'}": "invalid json",
+    '[{"Home": "A"},]': "invalid json",
+    " \t\n": "empty",
+    "[ ]": "empty array",
+    "12.5": "not a match",
+    '"text"': "not a match",
+    "null": "not a match",
+    None: "null value",
+}
+VALID = {
+    '[{"Home": "A", "Home": "B"}]': ["B"],
+    ' {"Home": 5, "Away": null}\n': ["5"],
+    '[{"Home": true}, {"Home": "true"}, {"Home": {"name": "A"}}, {"Home": "[A]"}, {"Home": ["A"]}, 7]': [None, "true", None, "[A]", None, None],
+    '{"Home": false}': [None],
+}
+
+
+def test_each_message_is_either_decoded_or_quarantined(spark):
+    messages = _messages(spark, [*INVALID, *VALID])
+    found = {}
+    for r in sorted(decode_matches(messages, ["Home", "Away"]).collect(), key=lambda r: (r.offset, r.position)):
+        found.setdefault(r.offset, []).append(r.Home)
+    assert found == dict(enumerate(VALID.values(), len(INVALID)))
+    assert {r.offset: r.reason for r in match_quarantine(messages).collect()} == dict(enumerate(INVALID.values()))
+
+
+def test_player_events_are_whole_objects(spark):
+    good = '{"match_id": 1, "team": "A", "player": "P", "goals": 1}'
+    values = [good, good + " x", good + good, f"[{good}]", good.encode().replace(b"P", b"\xff"), good.replace('"P"', "true"), good.replace('"P"', '"true"'), "3", ""]
+    messages = _messages(spark, values)
+    found = {r.offset: (r.match_id, r.player, r.goals) for r in decode_events(messages).collect()}
+    nothing = (None, None, None)
+    assert found == {0: (1, "P", 1), 1: nothing, 2: nothing, 3: nothing, 4: nothing, 5: (1, None, 1), 6: (1, "true", 1), 7: nothing, 8: nothing}
+    reasons = {r.offset: r.reason for r in player_quarantine(messages).collect()}
+    assert reasons == {1: "invalid json", 2: "invalid json", 3: "not an object", 4: "invalid json", 7: "not an object", 8: "empty"}

@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
 from touchline.functions.classes import team_class, time_importance, total_match_goals
-from touchline.functions.json import STRICT, match_array_by_element
-from touchline.functions.text import utf8_text
+from touchline.functions.json import match_array
 from touchline.schemas import match_struct
 
 MATCH_KEY = ["Home", "Away", "Date", "Time"]
@@ -38,21 +35,8 @@ def decode_matches(messages: DataFrame, fields: list[str] | None = None) -> Data
 
 
 def match_arrays(messages: DataFrame, fields: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
-    """Each message's matches as one array column ``matches`` (null when it carries none).
-
-    A value that is a JSON array of match objects, or a lone object, is
-    read whole; when the array as a whole does not parse, each element is
-    read on its own so one bad element does not lose its neighbours.
-    """
-    struct = match_struct(fields)
-    text = utf8_text("value")
-    parsed = messages.select(
-        *(keep or []), text.alias("_text"), F.from_json(text, T.ArrayType(struct), STRICT).alias("_direct"),
-    )
-    arr = F.when(F.col("_direct").isNotNull(), F.col("_direct")).otherwise(
-        match_array_by_element(F.col("_text"), struct)
-    )
-    return parsed.select(*(keep or []), arr.alias("matches"))
+    """Each message's matches as one array column ``matches`` (null when it carries none)."""
+    return messages.select(*(keep or []), match_array(F.col("value"), match_struct(fields)).alias("matches"))
 
 
 MATCH_SUMMARY_FIELDS = ["Home", "Away", "League", "Date", "Time", "Round", "H_Score", "A_Score", "WIN"]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from touchline.functions.json import STRICT, is_json, match_array
 from touchline.functions.text import WS, utf8_text
 from touchline.operators.grouping import prior_max
-from touchline.schemas import PLAYER_FIELDS
+from touchline.schemas import PLAYER_FIELDS, match_struct
 
 _TRIMMED_EMPTY = r"(?U)^" + WS + r"*\z"
 
@@ -66,45 +68,25 @@ def redelivered(messages: DataFrame) -> DataFrame:
     )
 
 
-def _value_shape(messages: DataFrame) -> DataFrame:
-    """topic, partition, offset, value_text and the kind of JSON the value holds."""
-    text = utf8_text("value")
-    parsed = F.try_parse_json(text)
-    # JSON null parses to a variant null; its schema reads VOID.
-    kind = (
-        F.when(F.col("value").isNull(), "null value")
-        .when(text.rlike(_TRIMMED_EMPTY), "empty")
-        .when(~F.is_valid_utf8(F.col("value").cast("string")) | parsed.isNull(), "invalid json")
-        .otherwise(F.schema_of_variant(parsed))
+def _unread(messages: DataFrame, reason: Column) -> DataFrame:
+    """Messages that have a reason why nothing was read from them, with their text."""
+    value, text = F.col("value"), utf8_text("value")
+    invalid = (
+        F.when(value.isNull(), "null value").when(text.rlike(_TRIMMED_EMPTY), "empty").when(~is_json(value), "invalid json").otherwise(reason)
     )
-    return messages.select("topic", "partition", "offset", text.alias("value_text"), kind.alias("_kind"))
+    return messages.select("topic", "partition", "offset", invalid.alias("reason"), text.alias("value_text")).where("reason is not null")
 
 
 def match_quarantine(messages: DataFrame) -> DataFrame:
-    """Processed-match messages that yield no match, with the reason."""
-    shaped = _value_shape(messages)
-    kind = F.col("_kind")
-    reason = (
-        F.when(kind.isin("null value", "empty", "invalid json"), kind)
-        .when(kind == "ARRAY<VOID>", F.when(F.col("value_text").rlike(r"(?U)^" + WS + r"*\[" + WS + r"*\]"), "empty array"))
-        .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.lit(None))
-        .otherwise("not a match")
-    )
-    return shaped.select("topic", "partition", "offset", reason.alias("reason"), "value_text").where(
-        F.col("reason").isNotNull()
-    )
+    """Processed-match messages from which the decoder gets no match, with the reason."""
+    matches = match_array(F.col("value"), match_struct(["Home"]))
+    without = messages.where(F.coalesce(F.size(matches), F.lit(0)) <= 0)
+    return _unread(without, F.when(utf8_text("value").rlike(r"^\s*\["), "empty array").otherwise("not a match"))
 
 
 def player_quarantine(messages: DataFrame) -> DataFrame:
     """Player-event messages whose value is not a JSON object."""
-    shaped = _value_shape(messages)
-    kind = F.col("_kind")
-    reason = F.when(kind.isin("null value", "empty", "invalid json"), kind).when(
-        ~kind.startswith("OBJECT"), "not an object"
-    )
-    return shaped.select("topic", "partition", "offset", reason.alias("reason"), "value_text").where(
-        F.col("reason").isNotNull()
-    )
+    return _unread(messages, F.when(~utf8_text("value").rlike(r"^\s*\{"), "not an object"))
 
 
 EVENT_CHECKS = ["not an object", "bad match_id", "bad player", "bad team", "bad home_away", "bad counter", "unknown field"]
@@ -118,23 +100,26 @@ def player_event_quality(messages: DataFrame) -> DataFrame:
     with white space in a name.
     """
     text = utf8_text("value")
-    v = F.try_parse_json(text)
-    is_obj = F.col("value").isNotNull() & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in PLAYER_FIELDS])
+    messages = messages.select(
+        F.try_parse_json(text).alias("parsed"), F.from_json(text, as_text, STRICT).alias("written"), F.json_object_keys(text).alias("keys"),
+        (is_json(F.col("value")) & text.rlike(r"^\s*\{")).alias("is_object"),
+    )
+    v, is_obj = F.col("parsed"), F.col("is_object")
 
     def typ(name: str):
         return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
     def integral(name: str):
         # A variant types 1.0 as a whole decimal; only the number's own text tells it from 1.
-        written = F.get_json_object(text, f"$.{name}").rlike(r"^-?[0-9]+\z")
+        written = F.col("written").getField(name).rlike(r"^-?[0-9]+\z")
         return F.coalesce(written & (typ(name) != "STRING"), F.lit(False))
 
     def good_name(name: str):
         s = F.variant_get(v, f"$.{name}", "string")
         return F.coalesce((typ(name) == "STRING") & ~s.rlike(r"(?U)^" + WS + r"|" + WS + r"\z"), F.lit(False))
 
-    keys = F.json_object_keys(text)
-    unknown = F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in PLAYER_FIELDS]))) > 0, F.lit(False))
+    unknown = F.coalesce(F.size(F.array_except("keys", F.array(*[F.lit(k) for k in PLAYER_FIELDS]))) > 0, F.lit(False))
     checks = {
         "not an object": ~is_obj,
         "bad match_id": is_obj & ~integral("match_id"),
