@@ -157,6 +157,16 @@ def test_names_with_dates_and_numbers_are_no_secrets(spark):
     assert [r.text for r in cleaned.orderBy("doc_id").collect()] == [*texts[:3], "see [SECRET] here"]
 
 
+def test_random_letters_without_digits_are_secrets(spark):
+    """The first strings stand for credentials and are made up for the test."""
+    random = ["kQzXwPqRtYvBnMhJgFdSaLeUc", "ZpQvXkWjRtGbHnYmUcDfSe"]
+    plain = ["Donaudampfschifffahrtsgesellschaft", "internationalisation-of-the-documents", "anticonstitutionnellement/relations"]
+    docs = spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(random + plain)], "doc_id long, text string")
+    ratios = secrets.train(secrets.labelled_strings(spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")))
+    found = {r.doc_id for r in secrets.secret_spans(docs, ratios).where("valid").collect()}
+    assert found == {0, 1}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # "blarg" stands for an insult, with endings that training never shows.
     rng = random.Random(4)

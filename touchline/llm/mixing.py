@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import corpus_table
+from touchline.llm.tables import corpus_table, text_key
 from touchline.llm.texts import text_groups, words
 from touchline.session import write_and_reload
 
@@ -28,14 +28,15 @@ SOURCE_PARTS = 64
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (words of the text; 0 for a null or empty one) of every row."""
+    """doc_id, source, text_key and size (words of the text; 0 for a null or empty one) of every row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, group in text_groups(batches):
             sizes = pa.array([sum(map(len, words(t))) for t in group], pa.int64())
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["source"], sizes], ["doc_id", "source", "size"])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["source"], rows["text_key"], sizes], ["doc_id", "source", "text_key", "size"])
 
-    return docs.select("doc_id", "source", "text").mapInArrow(count, "doc_id long, source string, size long")
+    keyed = docs.select("doc_id", "source", text_key("text").alias("text_key"), "text")
+    return keyed.mapInArrow(count, "doc_id long, source string, text_key long, size long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: float) -> DataFrame:
@@ -85,11 +86,12 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix repeats every row of ``docs`` (doc_id, source, text).
 
-    Returns doc_id, size, source_size, target, repeats and taken (size times
-    repeats).  The hash covers doc_id, size and source, so reruns agree and
-    equal rows are treated alike; a null source is a source of its own.
+    Returns doc_id, size, source_size, target, repeats, taken (size times
+    repeats), source and text_key.  The hash covers doc_id, source and text, so
+    reruns agree and equal rows are treated alike; a null source is a source of
+    its own.
     """
-    hashed = F.xxhash64(F.lit(seed), "doc_id", "size", "source")
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text_key", "source")
     sizes, _ = write_and_reload(document_sizes(docs).withColumn("hashed", hashed), "document-sizes")
     share = F.col("target") / F.greatest("source_size", F.lit(1))
     targets = source_targets(sizes, weights, max_epochs).withColumn("whole", F.floor(share).cast("int"))
@@ -121,8 +123,8 @@ def mix_sources(
     dealt = sizes.withColumn("part", F.pmod("hashed", F.lit(SOURCE_PARTS)).cast("int"))
     return (
         dealt.alias("a").join(parts.alias("b"), same_source & (F.col("a.part") == F.col("b.part")))
-        .select("a.doc_id", "a.size", "b.source_size", "b.target", repeats.alias("repeats"))
-        .withColumn("taken", F.col("size") * F.col("repeats"))
+        .select("a.doc_id", "a.source", "a.text_key", "a.size", "b.source_size", "b.target", repeats.alias("repeats"))
+        .withColumn("taken", F.col("size") * F.col("repeats")).select("doc_id", "size", "source_size", "target", "repeats", "taken", "source", "text_key")
     )
 
 

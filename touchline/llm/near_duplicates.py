@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 
 from touchline.llm.components import connected_components
 from touchline.llm.filters import key_filter, may_contain
-from touchline.llm.tables import corpus_table
+from touchline.llm.tables import corpus_table, text_key
 from touchline.llm.texts import mix, text_groups, word_hashes
 from touchline.session import write_and_reload
 
@@ -173,9 +173,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
-    reach) and kept (whether that is the row itself).  Texts without words are
-    linked with nothing, and so are rows without an id.  Rows that share an id
-    share a component; repeated rows are all returned.
+    reach), kept (whether that is the row itself) and text_key, a hash of the
+    text.  Texts without words are linked with nothing, and so are rows without
+    an id, which have no component.  Rows that share an id share a component;
+    repeated rows are all returned.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +185,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             full = [s for s in sets if len(s)]
             symbols = iter(signatures(full)) if full else iter(())
             columns = [
-                rows["doc_id"],
+                rows["doc_id"], rows["text_key"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([next(symbols).tobytes() if len(s) else None for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "signature"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key", "signature"])
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +216,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                 yield pa.RecordBatch.from_arrays(columns, ["node", "size", "shingles"])
 
     sketches, _ = write_and_reload(
-        docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, signature binary"),
+        docs.select("doc_id", text_key("text").alias("text_key"), "text")
+        .mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"),
         "sketches",
     )
     distinct, _ = write_and_reload(
@@ -247,10 +249,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     found = connected_components(links)
 
-    component = F.coalesce("component", "node", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return (
         sketches.join(distinct.select("set_key", "node"), "set_key", "left").join(found, "node", "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_key")
     )
 
 

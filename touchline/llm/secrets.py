@@ -104,10 +104,9 @@ def secret_spans(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """
     found, kind = F.col("found"), F.col("kind")
     value = F.regexp_replace(found, "^" + _ASSIGN, "")
-    mixed = found.rlike("[0-9]") & found.rlike("[A-Za-z]")
     valid = (
         F.when(kind == 0, F.length(value) >= 8).when(kind == 1, F.length(found) >= 16).when(kind == 2, True)
-        .when(mixed, randomness(found, ratios) > THRESHOLD).otherwise(False)
+        .otherwise(randomness(found, ratios) > THRESHOLD)
     )
     return pattern_matches(docs, PATTERNS).withColumn("valid", F.coalesce(valid, F.lit(False)))
 

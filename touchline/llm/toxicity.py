@@ -29,9 +29,8 @@ from touchline.llm.texts import text_groups, words
 ORDER = 4
 #: Sequences whose summed evidence counts as one expression, and the evidence (in nats) that it must exceed.
 WINDOW, THRESHOLDS = 9, (2.0, 5.0)
-#: The most labelled texts of each class that are learnt from, and the most frequent sequences that are kept.
-PER_CLASS, MAX_SEQUENCES = 6_000, 1 << 20
-SLOT_BITS = 22
+#: The most labelled texts of each class that are learnt from, which also bounds the number of sequences.
+PER_CLASS = 6_000
 
 
 def sequences(text: bytes) -> Iterator[np.ndarray]:
@@ -41,19 +40,24 @@ def sequences(text: bytes) -> Iterator[np.ndarray]:
         yield (b[:-3] << 24) | (b[1:-2] << 16) | (b[2:-1] << 8) | b[3:]
 
 
-def _slots(values: np.ndarray) -> np.ndarray:
-    return ((values.astype(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(32 - SLOT_BITS)).astype(np.int32)
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of the wanted keys; the keys ascend, and one that isn't there has the last value."""
+    place = np.searchsorted(keys, wanted)
+    return values[np.where(keys[np.minimum(place, len(keys) - 1)] == wanted, place, len(keys))]
 
 
 @dataclass
 class Model:
-    """Log-likelihood ratios by hash slot, and the weights of the logistic curve.
+    """Log-likelihood ratios of byte sequences, and the weights of the logistic curve.
 
-    ``known`` holds the ratio of sequences met in training, ``unknown`` that of
-    any other sequence after the same three bytes.
+    ``known`` holds the ratio of each of the ``sequences`` met in training and
+    ``unknown`` that of any other sequence after the same three bytes, for each
+    of the ``contexts``; both end with the value for what isn't listed.
     """
 
+    sequences: np.ndarray
     known: np.ndarray
+    contexts: np.ndarray
     unknown: np.ndarray
     curve: np.ndarray
 
@@ -61,9 +65,11 @@ class Model:
         """A constant, the mean excess of the windows over each threshold, and the mean ratio."""
         total, length = np.zeros(len(THRESHOLDS) + 1), 0
         for found in sequences(text):
-            ratio = self.known[_slots(found)]
+            different, place = np.unique(found, return_inverse=True)
+            ratio = _find(self.sequences, self.known, different)
             missing = np.flatnonzero(np.isnan(ratio))
-            ratio[missing] = self.unknown[_slots(found[missing] >> 8)]
+            ratio[missing] = _find(self.contexts, self.unknown, different[missing] >> 8)
+            ratio = ratio[place]
             run = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
             windows = run[WINDOW:] - run[:-WINDOW]
             total += [*(np.maximum(windows - t, 0).sum() for t in THRESHOLDS), run[-1]]
@@ -104,11 +110,11 @@ def _discounted(n: np.ndarray, group: np.ndarray, fallback: np.ndarray) -> tuple
     return np.maximum(n - cut, 0) / np.maximum(total, 1)[group] + left[group] * fallback, left
 
 
-def ratios(sequence: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tables of a model from each sequence's count in ordinary and in toxic texts."""
-    known, unknown = np.full(1 << SLOT_BITS, np.nan, np.float32), np.zeros(1 << SLOT_BITS, np.float32)
+def ratios(sequence: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The tables of a model from each sequence's count in ordinary and in toxic texts; the sequences ascend."""
     if not len(sequence) or not counts.sum(axis=0).all():
-        return known, unknown
+        nothing = np.zeros(1, np.uint32)
+        return nothing, np.full(2, np.nan, np.float32), nothing, np.zeros(2, np.float32)
     contexts, context = np.unique(sequence >> 8, return_inverse=True)
     endings, ending = np.unique(sequence & 0xFFFFFF, return_inverse=True)
     shorter = np.unique(endings >> 8, return_inverse=True)[1]
@@ -117,24 +123,22 @@ def ratios(sequence: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     share = counts.sum() / 2 / counts.sum(axis=0)
     shared, _ = _discounted(counts @ share, context, continued)
     by_class = [_discounted(counts[:, c], context, shared) for c in (0, 1)]
-    known[_slots(sequence)] = np.log(by_class[1][0] / by_class[0][0])
-    unknown[_slots(contexts)] = np.log(by_class[1][1] / by_class[0][1])
-    return known, unknown
+    known, unknown = (np.log(by_class[1][i] / by_class[0][i]).astype(np.float32) for i in (0, 1))
+    return sequence.astype(np.uint32), np.append(known, np.float32(np.nan)), contexts.astype(np.uint32), np.append(unknown, np.float32(0))
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
     """Learn from ``labels`` (doc_id, toxic) and the texts of ``docs`` (doc_id, text) that they name.
 
-    At most ``per_class`` texts of each class and ``MAX_SEQUENCES`` sequences
-    are used, which bounds what comes to the driver.  Without labelled texts
+    At most ``per_class`` texts of each class are used, which bounds what comes
+    to the driver.  Without labelled texts
     of both classes every text scores near zero.
     """
     sample = labelled_sample(docs, labels, per_class).persist()
     by_class = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(f"n{c}") for c in (0, 1)]
     counts = (
         sample.where("not fit").mapInArrow(_count_sequences, "toxic int, sequence long, n long")
-        .groupBy("sequence").agg(*by_class)
-        .orderBy(F.desc(F.col("n0") + F.col("n1")), "sequence").limit(MAX_SEQUENCES).toArrow()
+        .groupBy("sequence").agg(*by_class).toArrow().sort_by("sequence")
     )
     tables = ratios(counts["sequence"].to_numpy(), np.stack([counts[f"n{c}"].to_numpy() for c in (0, 1)], axis=1).astype(float))
     model = Model(*tables, np.array([-30.0] + [0.0] * (len(THRESHOLDS) + 1)))
