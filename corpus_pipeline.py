@@ -4,17 +4,22 @@ Each stage takes all that the one before kept, as written to the shared
 folder, and its decisions take effect: toxic documents go, one document of
 each group of near-duplicates stays, secrets are blanked out, sources are
 repeated or thinned to their target weights, and what is left is encoded.
+
+Rows are told apart by id and text, so documents that share an id, or have
+none, are judged each by itself.  A null text counts as an empty document, and
+extra columns are carried along.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import byte_bpe, mixing, near_duplicates, secrets, toxicity
-from touchline.llm.tables import corpus_table
+from touchline.llm.tables import corpus_table, text_key
 from touchline.session import write_and_reload
 
 
@@ -23,13 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.without_toxic(docs, toxicity.train(docs, corpus_table(spark, folder, "labels")))
 
 
+def _matched(docs: DataFrame, rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """The rows of ``docs`` as a struct ``doc`` beside those of ``rows`` with the same keys; nulls are equal."""
+    keyed = docs.select(F.struct("*").alias("doc"), *(key.alias(f"own_{name}") for name, key in keys.items()))
+    same = reduce(Column.__and__, (F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in keys))
+    return keyed.join(rows, same)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group; rows without an id belong to no group and stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    kept = groups.where("kept and doc_id is not null").select("doc_id").distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    single = docs.join(kept, "doc_id", "left_semi").withColumn("_nth", first).where("_nth = 1").drop("_nth")
-    return single.unionByName(docs.where("doc_id is null"))
+    """One document of each group, and one of equal rows; rows without an id belong to no group and stay."""
+    known = docs.where("doc_id is not null")
+    kept = near_duplicates.near_duplicates(known).where("kept").select("doc_id", "text_key").distinct()
+    single = _matched(known, kept, {"doc_id": F.col("doc_id"), "text_key": text_key("text")}).dropDuplicates(["doc_id", "text_key"])
+    return single.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,9 +51,10 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    repeats = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("repeats").alias("_repeats"))
-    taken = docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_repeats > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).select(*docs.columns)
+    keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_key": text_key("text")}
+    repeats = mixing.mix_sources(docs).where("repeats > 0").groupBy(*keys).agg(F.max("repeats").alias("repeats"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("repeats")))
+    return _matched(docs, repeats, keys).select("doc", copies.alias("copy")).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
