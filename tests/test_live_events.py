@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from touchline.operators import matches as MT
 from touchline.plans.batch import upsert_latest
-from touchline.plans.incremental import team_totals, update_from_topic
+from touchline.plans.incremental import team_totals, update_from_topic, update_history, version_history
 from touchline.schemas import MESSAGE
 from touchline.sources.sinks import SnapshotPublisher
 from touchline.sources.topics import Topic
@@ -101,10 +102,39 @@ def test_serving_table_keeps_the_latest_version(spark, tmp_path):
     expected = {("Ayr", "Bex"): (3.0, 1.0, 1), ("Cod", "Bex"): (0.0, 0.0, 2)}
     assert run() == expected
     # A write that fails leaves the table as it was.
-    failing = serving.read("match_latest").withColumn("League", F.raise_error(F.lit("stopped by the test")).cast("string"))
+    failing = serving.read_parts("match_latest").withColumn("part", F.raise_error(F.lit("stopped by the test")).cast("int"))
     try:
-        serving.publish({"match_latest": failing})
-    except RuntimeError:
+        serving.replace_parts({"match_latest": failing})
+        raise AssertionError("the write should have failed")
+    except PySparkException:
         pass
-    assert {(r.Home, r.Away): (r.H_Score, r.A_Score, r.source_offset) for r in serving.read("match_latest").collect()} == expected
+    assert {(r.Home, r.Away): (r.H_Score, r.A_Score, r.source_offset) for r in serving.read_parts("match_latest").collect()} == expected
     assert MT.decode_matches(Topic(str(topic)).read(spark), ["Home"]).count() == 4
+
+
+def test_small_update_writes_only_the_parts_it_touches(spark, tmp_path):
+    topic, serving = tmp_path / "topic", SnapshotPublisher(spark, str(tmp_path / "serving"))
+    land(spark, topic, [json.dumps([match(f"Home {i}", "Bex", (1.0, 1.0)) for i in range(200)])], 0, 5)
+    upsert_latest(spark, Topic(str(topic)), serving)
+    before = serving.current()["parts"]["match_latest"]
+    one = tmp_path / "one"
+    land(spark, one, [json.dumps(match("Home 7", "Bex", (4.0, 1.0)))], 1, 6)
+    found = {r.Home: r.H_Score for r in upsert_latest(spark, Topic(str(one)), serving).collect()}
+    assert found == {f"Home {i}": 4.0 if i == 7 else 1.0 for i in range(200)}
+    after = serving.current()["parts"]["match_latest"]
+    assert len(before) > 40 and sum(before[p] != after[p] for p in before) == 1
+
+
+def test_history_of_versions_in_any_order_of_arrival(spark, tmp_path):
+    sent = [(1, (0.0, 0.0)), (2, (1.0, 0.0)), (3, (0.0, 0.0)), (4, (0.0, 0.0)), (5, (2.0, 0.0))]
+    second = lambda n: datetime(2026, 7, 1, 12, 0, n)
+    expected = [(1, 0.0, second(1), second(2)), (2, 1.0, second(2), second(3)), (3, 0.0, second(3), second(5)), (4, 2.0, second(5), None)]
+    for n, runs in enumerate([[[0, 1, 2, 3, 4]], [[4, 2], [3, 0], [1], []], [[0, 3], [2, 1, 4]]]):
+        topic, tables = tmp_path / f"topic{n}", SnapshotPublisher(spark, str(tmp_path / f"tables{n}"))
+        for run in runs:
+            for i in run:
+                land(spark, topic, [json.dumps([match("Ayr", "Bex", sent[i][1]), match(None, "Bex", (1.0, 1.0))])], i, sent[i][0])
+            update_from_topic(spark, Topic(str(topic)), tables, str(tmp_path / f"checkpoint{n}"), update_history)
+        found = version_history(tables).orderBy("version").collect()
+        assert [(r.version, r.H_Score, r.valid_from, r.valid_to) for r in found] == expected
+        assert {r.incidents for r in found} == {None}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import match_reports as R
 from touchline.operators import matches as MT
-from touchline.session import cut_lineage
+from touchline.session import cut_lineage, write_and_reload
 from touchline.sources.sinks import SnapshotPublisher, TableSink, publish_tables
 from touchline.sources.topics import Topic
 
@@ -46,14 +46,20 @@ def run_batch_reports(spark: SparkSession, topic: Topic, sink: TableSink) -> dic
 def upsert_latest(spark: SparkSession, topic: Topic, serving: SnapshotPublisher, table: str = "match_latest") -> DataFrame:
     """Merge the latest version of each match key into the serving table ``table``.
 
-    The merged table is written as a new version, to which readers switch when
-    it is complete; a failed run leaves the old one in place.  The merge keeps
-    later versions only, so rerunning it over the same messages changes no row.
+    Only the parts of the table that hold incoming matches are read and written
+    anew; readers switch to them when they are complete, and a failed run leaves
+    the old ones in place.  The merge keeps later versions only, so rerunning it
+    over the same messages changes no row.
     """
-    incoming = R.latest_versions(MT.decode_matches(topic.read(spark), R.UPSERT_FIELDS))
-    current = serving.read(table) if serving.current() else None
-    serving.publish({table: R.merge_latest(current, incoming)})
-    return serving.read(table).select(
+    part = serving.part_of(*MT.MATCH_KEY)
+    latest = R.latest_versions(MT.decode_matches(topic.read(spark), R.UPSERT_FIELDS)).withColumn("part", part)
+    incoming, _ = write_and_reload(latest, "incoming-matches")
+    touched = [r["part"] for r in incoming.select("part").distinct().collect()]
+    current = serving.read_parts(table, touched)
+    merged = R.merge_latest(current.withColumn("part", part) if current is not None else None, incoming)
+    serving.replace_parts({table: merged})
+    rows = serving.read_parts(table)
+    return (incoming if rows is None else rows).select(
         "Home", "Away", "Date", "Time", "League", "Round", "H_Score", "A_Score", "WIN",
         "total_match_goals", "source_partition", "source_offset",
     )

@@ -1,19 +1,23 @@
-"""Match and team tables kept up to date from new messages only.
+"""Match, team and history tables kept up to date from new messages only.
 
 A stream's checkpoint remembers which messages were taken.  Each micro-batch
 brings new versions of some matches; only these touch the team table, where
-the share of the version they replace is taken back.  Both tables are
-published as one snapshot, so a failed run leaves the old pair readable and a
-repeated one finds nothing newer to add.
+the share of the version they replace is taken back.  Both tables are kept in
+parts by key: an update reads and writes only the parts that it touches.  They
+are published as one snapshot, so a failed run leaves the old pair readable and
+a repeated one finds nothing newer to add.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.classes import team_class
 from touchline.operators import matches as MT
+from touchline.schemas import MATCH_FIELD_NAMES
 from touchline.session import write_and_reload
 from touchline.sources.sinks import SnapshotPublisher
 from touchline.sources.topics import Topic
@@ -38,32 +42,83 @@ def _shares(changed: DataFrame, version: str, sign: int) -> DataFrame:
     return sides.select("team", F.lit(sign).cast("long").alias("sides"), *sums, *counts)
 
 
+def _touched(rows: DataFrame) -> list[int]:
+    """The parts that some rows belong to; a table has a fixed number of them."""
+    return [r["part"] for r in rows.select("part").distinct().collect()]
+
+
 def update_tables(tables: SnapshotPublisher, messages: DataFrame) -> None:
     """Bring the tables ``matches`` and ``teams`` up to date with ``messages``."""
-    incoming = current_versions(MT.decode_matches(messages, FIELDS))
-    if tables.current():
-        matches, teams = tables.read("matches"), tables.read("teams")
+    versions = current_versions(MT.decode_matches(messages, FIELDS)).withColumn("part", tables.part_of(*MT.MATCH_KEY))
+    incoming, _ = write_and_reload(versions, "incoming-matches")
+    matches = tables.read_parts("matches", _touched(incoming))
+    if matches is None:
+        newer = incoming.withColumn("replaced", F.lit(None).cast(incoming.schema["version"].dataType))
+    else:
         known = matches.withColumnRenamed("version", "replaced")
         newer = incoming.join(known, MT.MATCH_KEY, "left").where("replaced is null or version > replaced")
-    else:
-        matches = teams = None
-        newer = incoming.withColumn("replaced", F.lit(None).cast(incoming.schema["version"].dataType))
     changed, seen = write_and_reload(newer, "changed-matches", [F.count(F.lit(1)).alias("n")])
-    if matches is not None and not seen["n"]:
+    if not seen["n"]:
         return
-    shares = _shares(changed, "version", 1).unionByName(_shares(changed, "replaced", -1))
     latest = changed.drop("replaced")
-    if matches is not None:
-        latest = latest.unionByName(matches.join(changed, MT.MATCH_KEY, "left_anti"))
-        shares = shares.unionByName(teams)
-    summed = shares.groupBy("team").agg(*(F.sum(c).alias(c) for c in shares.columns if c != "team"))
-    tables.publish({"matches": latest, "teams": summed})
-
-
-def update_from_topic(spark: SparkSession, topic: Topic, tables: SnapshotPublisher, checkpoint: str) -> None:
+    if matches is not None and (kept := tables.read_parts("matches", _touched(changed))) is not None:
+        kept = kept.join(changed, MT.MATCH_KEY, "left_anti").withColumn("part", tables.part_of(*MT.MATCH_KEY))
+        latest = latest.unionByName(kept)
+
+    new = _shares(changed, "version", 1).unionByName(_shares(changed, "replaced", -1)).withColumn("part", tables.part_of("team"))
+    shares, _ = write_and_reload(new, "changed-teams")
+    if (teams := tables.read_parts("teams", _touched(shares))) is not None:
+        shares = shares.unionByName(teams.withColumn("part", tables.part_of("team")))
+    summed = shares.groupBy("part", "team").agg(*(F.sum(c).alias(c) for c in shares.columns if c not in ("part", "team")))
+    tables.replace_parts({"matches": latest, "teams": summed})
+
+
+#: What orders the versions of a match, oldest first.
+SENT = ["timestamp", "partition", "offset", "topic", "position"]
+_SHOWN = ["League", "Round", "H_Score", "A_Score", "WIN"]
+
+
+def update_history(tables: SnapshotPublisher, messages: DataFrame) -> None:
+    """Add all versions of matches in ``messages`` to the table ``deliveries``; those that it has aren't added again.
+
+    Repeats are kept, as a version that arrives late may part two equal ones.
+    """
+    matches = MT.decode_matches(messages).dropna(subset=MT.MATCH_KEY)
+    content = F.sha2(F.to_json(F.struct(*(F.col(f"`{n}`") for n in MATCH_FIELD_NAMES)), {"ignoreNullFields": "false"}), 256)
+    incidents = F.when(F.col("INC").isNotNull(), F.size("INC")).alias("incidents")
+    sent = matches.select(*MT.MATCH_KEY, *SENT, *_SHOWN, incidents, content.alias("content"), tables.part_of(*MT.MATCH_KEY).alias("part"))
+    incoming, _ = write_and_reload(sent.dropDuplicates([*MT.MATCH_KEY, *SENT]), "incoming-versions")
+    if not (touched := _touched(incoming)):
+        return
+    if (known := tables.read_parts("deliveries", touched)) is not None:
+        new, seen = write_and_reload(incoming.join(known, [*MT.MATCH_KEY, *SENT], "left_anti"), "new-versions", [F.count(F.lit(1)).alias("n")])
+        if not seen["n"]:
+            return
+        incoming = new.unionByName(known.withColumn("part", tables.part_of(*MT.MATCH_KEY)))
+    tables.replace_parts({"deliveries": incoming})
+
+
+def version_history(tables: SnapshotPublisher) -> DataFrame:
+    """Each version of every match, numbered from 1, and from when to when it was the current one.
+
+    A version equal to the one before it in all fields isn't listed.
+    """
+    of_match = Window.partitionBy(*MT.MATCH_KEY).orderBy(*SENT)
+    sent = tables.read_parts("deliveries").withColumn("before", F.lag("content").over(of_match))
+    changed = sent.where("before is null or before <> content")
+    return changed.select(
+        *MT.MATCH_KEY, F.row_number().over(of_match).alias("version"), *_SHOWN, "incidents",
+        F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(of_match).alias("valid_to"),
+    )
+
+
+def update_from_topic(
+    spark: SparkSession, topic: Topic, tables: SnapshotPublisher, checkpoint: str,
+    update: Callable[[SnapshotPublisher, DataFrame], None] = update_tables,
+) -> None:
     """Take all messages that no earlier run with this ``checkpoint`` took."""
     stream = topic.stream(spark, starting="earliest")
-    writer = stream.writeStream.foreachBatch(lambda batch, _: update_tables(tables, batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: update(tables, batch))
     _run(writer.option("checkpointLocation", checkpoint), Trigger(available_now=True), wait=True)
 
 
@@ -73,5 +128,5 @@ def team_totals(tables: SnapshotPublisher) -> DataFrame:
     def total(measure: str) -> Column:
         return F.when(F.col(f"n_{measure}") > 0, F.col(measure)).alias(f"total_{measure}")
 
-    totals = tables.read("teams").select("team", "sides", *map(total, MT.SIDE_MEASURES))
+    totals = tables.read_parts("teams").select("team", "sides", *map(total, MT.SIDE_MEASURES))
     return totals.withColumn("team_class", team_class(F.col("total_goals")))

@@ -215,6 +215,13 @@ def match_upsert_latest(spark, folder, tables: str | None = None):
     return upsert_latest(spark, file_topic(folder, "match_messages"), serving)
 
 
+def pre_match_form(spark, folder):
+    """The form that both teams brought into every match, from earlier matches only."""
+    from touchline.operators.form import pre_match_form as run
+
+    return run(R.latest_versions(_matches(spark, folder, R.UPSERT_FIELDS)))
+
+
 # --- message-level reports ---------------------------------------------------------------
 
 def topic_partition_counts(spark, folder):
@@ -444,6 +451,47 @@ def stream_player_events_to_table(spark, folder):
     return read_appended(spark, table)
 
 
+def live_player_stats_latency(spark, folder):
+    """Run the live job; per micro-batch, its input rows, durations and state, from the stream's progress reports."""
+    from touchline.sources.sinks import TableSink
+    from touchline.streaming.live import Trigger, live_player_stats
+    from touchline.streaming.state import ProgressTable
+
+    table, checkpoint = _stream_dirs(spark, "live_player_stats")
+    progress = ProgressTable(spark, f"{table}_progress", "live_player_stats")
+    spark.streams.addListener(progress)
+    try:
+        live_player_stats(spark, file_topic(folder, "player_event_messages"), TableSink(table), checkpoint, Trigger(available_now=True))
+        progress.ended.wait(timeout=300)
+    finally:
+        spark.streams.removeListener(progress)
+    return progress.read()
+
+
+def restore_live_tables(spark, folder):
+    """Run the live job, then publish its tables anew from its checkpoint alone, as after a loss of the tables."""
+    from touchline.sources.sinks import TableSink
+    from touchline.streaming.live import Trigger, live_player_stats
+    from touchline.streaming.state import restore_live_tables as restore
+
+    table, checkpoint = _stream_dirs(spark, "live_player_stats")
+    live_player_stats(spark, file_topic(folder, "player_event_messages"), TableSink(table), checkpoint, Trigger(available_now=True))
+    restored = TableSink(f"{table}_restored")
+    restore(spark, checkpoint, restored)
+    return restored.read(spark, "player_statistics")
+
+
+def active_players_by_day(spark, folder, tables: str | None = None):
+    """About how many players were active on each day, week and four weeks, from the daily summaries kept below ``tables``."""
+    from touchline.plans.activity import active_players, update_days
+    from touchline.plans.incremental import update_from_topic
+
+    root = tables.rstrip("/") if tables else work_dir(spark, "active_players")
+    days = SnapshotPublisher(spark, f"{root}/days")
+    update_from_topic(spark, file_topic(folder, "player_event_messages"), days, f"{root}/checkpoint", update_days)
+    return active_players(days)
+
+
 def live_match_alerts(spark, folder):
     """Hat-tricks and dismissals of the live topic, each appended once to the alerts table."""
     from touchline.streaming.events import match_alerts

@@ -8,7 +8,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -92,12 +92,17 @@ class SnapshotPublisher:
     newest committed version, so they never see a missing table, a partly
     written one, or tables of different snapshots.  Old snapshots stay until
     the owner removes them.
+
+    A table can also be kept in parts by a hash of its key (see
+    :meth:`replace_parts`).  A new snapshot then holds only the parts that an
+    update touches, and refers to the older ones for the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet", parts: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.format = format
+        self.parts = (self.current() or {}).get("n_parts", parts)
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -105,10 +110,45 @@ class SnapshotPublisher:
         return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, int]:
-        snapshot = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        snapshot = self._new_snapshot()
         sink = TableSink(f"{self.root}/snapshots/{snapshot}", self.format)
         counts = publish_tables(sink, tables)
-        body = json.dumps({"snapshot": snapshot, "tables": counts}).encode("utf-8")
+        self._commit(snapshot, {"tables": counts})
+        return counts
+
+    def part_of(self, *key: str) -> Column:
+        """The part of a table that a row belongs to, by its key."""
+        return F.pmod(F.xxhash64(*key), F.lit(self.parts)).cast("int")
+
+    def replace_parts(self, tables: dict[str, DataFrame]) -> None:
+        """Publish new contents of some parts of some tables; all other parts stay as they are.
+
+        Each frame has a column ``part`` (see :meth:`part_of`) and all rows of
+        every part that it names.
+        """
+        snapshot, before = self._new_snapshot(), self.current() or {}
+        folders = {name: dict(parts) for name, parts in before.get("parts", {}).items()}
+        for name, rows in tables.items():
+            path = f"{self.root}/snapshots/{snapshot}/{name}"
+            seen = Observation(f"parts-{uuid.uuid4().hex[:8]}")
+            rows = rows.hint("rebalance", "part").observe(seen, F.collect_set("part").alias("parts"))
+            rows.write.format(self.format).partitionBy("part").save(path)
+            folders.setdefault(name, {}).update({str(part): snapshot for part in seen.get["parts"]})
+        self._commit(snapshot, {"tables": before.get("tables", {}), "parts": folders, "n_parts": self.parts})
+
+    def read_parts(self, name: str, parts: list[int] | None = None) -> DataFrame | None:
+        """The rows of a table in parts, or of some of its parts; None where there are none yet."""
+        folders = (self.current() or {}).get("parts", {}).get(name, {})
+        chosen = folders if parts is None else {str(p) for p in parts} & folders.keys()
+        paths = [f"{self.root}/snapshots/{folders[p]}/{name}/part={p}" for p in sorted(chosen)]
+        return self.spark.read.format(self.format).load(paths) if paths else None
+
+    @staticmethod
+    def _new_snapshot() -> str:
+        return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, snapshot: str, content: dict) -> None:
+        body = json.dumps({"snapshot": snapshot} | content).encode("utf-8")
         tmp, fs = self._fs(f"{self.root}/_versions/.{snapshot}.tmp")
         out = fs.create(tmp, True)
         out.write(bytearray(body))
@@ -116,7 +156,6 @@ class SnapshotPublisher:
         final, _ = self._fs(f"{self.root}/_versions/{snapshot}.json")
         if not fs.rename(tmp, final):
             raise RuntimeError(f"could not commit snapshot {snapshot}")
-        return counts
 
     def current(self) -> dict | None:
         """The newest committed snapshot: {'snapshot': id, 'tables': {name: rows}}."""

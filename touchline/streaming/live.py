@@ -16,9 +16,10 @@ losing or double counting messages.  Tables are written from
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -159,24 +160,27 @@ def tail_topic(
     """Show each new message as text, starting from the latest offsets.
 
     Each micro-batch takes at most ``max_per_trigger`` messages (files for a
-    file topic) and is printed without truncating values; with
-    ``table_root`` it is also appended to a table there.
+    file topic).  Whole values are printed where they are read, in the logs of
+    the executors, so no message passes through the driver; with
+    ``table_root`` each micro-batch is also appended to a table there.
     """
     stream = decoded_text(topic.stream(spark, starting="latest", max_per_trigger=max_per_trigger))
-    if table_root is None:
-        writer = stream.writeStream.format("console").option("truncate", "false").option("checkpointLocation", checkpoint)
-        return _run(writer, trigger or Trigger("2 seconds"), wait)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         if show:
-            for message in batch.toLocalIterator():
-                print(message)
-        write_batch(batch, table_root, batch_id)
+            batch.foreachPartition(print_rows)
+        if table_root is not None:
+            write_batch(batch, table_root, batch_id)
 
     writer = stream.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     return _run(writer, trigger or Trigger("2 seconds"), wait)
 
 
+def print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(row, flush=True)
+
+
 # --- windowed and distinct counts ------------------------------------------------------------
 
 def events_per_window(events: DataFrame, width: str = "10 minutes") -> DataFrame:
