@@ -93,6 +93,14 @@ def test_top_scores_match_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_repeated_queries_are_answered_once(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)], "vec_id long, embedding array<double>")
+    query = vectors.where("vec_id = 2")
+    found = top_scores.top_scores(vectors, query.unionAll(query), k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(2, 1, 5, 11.0), (2, 2, 4, 9.0), (2, 3, 3, 7.0)]
+    assert top_scores.top_scores(vectors.limit(0), query.limit(0), k=3).collect() == []
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(1, 9), None if i % 7 == 0 else "abc"[min(i % 5, 2)]) for i in range(4000)]

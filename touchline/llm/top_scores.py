@@ -71,7 +71,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     Both frames have vec_id and embedding (array of double).  Rows with a null
     id, a null vector, or null or non-finite components take no part, nor do
     vectors of another length than the query's.  A query doesn't find rows
-    with its own id; ties go to the smaller vec_id.  Blocks of vectors meet
+    with its own id; ties go to the smaller vec_id.  A repeated query row is
+    answered once; different vectors with one id are queries of their own.  Blocks of vectors meet
     groups of queries, both of bounded size, in separate tasks.
     """
     def clean(rows: DataFrame) -> DataFrame:
@@ -80,7 +81,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             F.col("vec_id").isNotNull() & whole
         ).withColumn("size", F.size("embedding"))
 
-    vectors, queries = clean(vectors), clean(queries)
+    vectors = clean(vectors)
+    queries = clean(queries).dropDuplicates(["vec_id", "embedding"]).withColumn("query", F.xxhash64("embedding"))
     blocks = int(vectors.count() // BLOCK) + 1
     groups = int(queries.count() // QUERIES) + 1
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -89,16 +91,16 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def answer(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or given.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []})
         given = given.sort_values("vec_id", kind="stable")
         ids, query_ids = given["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         place, score = threshold_top_k(np.stack(asked["embedding"]), query_ids, np.stack(given["embedding"]), ids, k)
         row, column = np.nonzero(place >= 0)
-        return pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[place[row, column]], "score": score[row, column]})
+        return pd.DataFrame({"query_id": query_ids[row], "query": asked["query"].to_numpy()[row], "vec_id": ids[place[row, column]], "score": score[row, column]})
 
     keys = ["block", "part", "size"]
-    found = asked.groupBy(*keys).cogroup(given.groupBy(*keys)).applyInPandas(answer, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = asked.groupBy(*keys).cogroup(given.groupBy(*keys)).applyInPandas(answer, "query_id long, query long, vec_id long, score double")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
