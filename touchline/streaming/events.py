@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from touchline.functions.json import player_event
 from touchline.functions.text import strip_ws, utf8_text
 from touchline.operators import players as P
 from touchline.schemas import COUNTERS, PLAYER_EVENT
 from touchline.sources.topics import Topic
-from touchline.streaming.live import Trigger, _run, read_appended, write_batch
+from touchline.streaming.live import Trigger, _run, read_appended, stream_updates, write_batch
 
 # --- alerts -----------------------------------------------------------------------------------
 
@@ -61,6 +62,28 @@ def match_alerts(
     return _run(writer, trigger or Trigger("5 seconds"), wait)
 
 
+# --- events with an id -------------------------------------------------------------------------
+
+
+def totals_by_event_id(events: DataFrame, remembered: str = "2 hours") -> DataFrame:
+    """Running player totals of a stream of events with ``event_id`` and ``arrived``, each id counted once.
+
+    An id is forgotten once events arrive that are later by ``remembered``, so
+    copies must follow within that time.  What counts is when the broker took
+    an event, not the time written in it: old events are never dropped.
+    """
+    return P.player_totals(events.withWatermark("arrived", remembered).dropDuplicatesWithinWatermark(["event_id"]))
+
+
+def count_each_event_once(
+    spark: SparkSession, feed: DataFrame, root: str, checkpoint: str, trigger: Trigger | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Keep the totals of ``feed``, a stream of messages with ``event_id`` and ``arrived``, in the table at ``root``."""
+    event = player_event(F.col("value"))
+    totals = totals_by_event_id(feed.select("event_id", "arrived", event.alias("e")).select("event_id", "arrived", "e.*"))
+    return stream_updates(totals, root, checkpoint, trigger, wait)
+
+
 # --- repair ------------------------------------------------------------------------------------
 
 
