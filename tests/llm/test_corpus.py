@@ -93,6 +93,18 @@ def test_top_scores_match_brute_force(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
 
 
+def test_many_blocks_of_vectors_and_groups_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(top_scores, "BLOCK", 40)
+    monkeypatch.setattr(top_scores, "QUERIES", 7)
+    vectors = np.random.default_rng(8).integers(-9, 9, (200, 5)).astype(float)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in top_scores.top_scores(rows, rows.where("vec_id % 5 = 0"), k=4).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    scores = vectors @ vectors.T
+    assert found == {q: sorted(((i, scores[q, i]) for i in range(200) if i != q), key=lambda x: (-x[1], x[0]))[:4] for q in range(0, 200, 5)}
+
+
 def test_repeated_queries_are_answered_once(spark):
     vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(6)], "vec_id long, embedding array<double>")
     query = vectors.where("vec_id = 2")

@@ -86,8 +86,8 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     blocks = int(vectors.count() // BLOCK) + 1
     groups = int(queries.count() // QUERIES) + 1
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).withColumn("block", numbers(blocks))
-    given = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks))).withColumn("part", numbers(groups))
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).withColumn("block", numbers(blocks))
+    given = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")).withColumn("part", numbers(groups))
 
     def answer(asked: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or given.empty:
