@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from touchline.llm.filters import key_filter, may_contain
 from touchline.llm.tables import corpus_table
 from touchline.llm.texts import pair_hashes, text_groups, word_hashes
-from touchline.session import write_and_reload
+from touchline.session import work_dir
 
 #: Counts up to this are discounted; larger ones are trusted.
 TRUSTED = 5
@@ -35,6 +36,8 @@ TRUSTED = 5
 SHIPPED_WORDS, SHIPPED_PAIRS = 1 << 18, 1 << 19
 #: Tokens that a task counts before it passes them on.
 HELD_TOKENS = 3_000_000
+#: Terms of the model that a task packs together.
+HELD_TERMS = 2_000_000
 #: The end of a text, which also stands before its first word.
 END = np.uint64(0)
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
@@ -77,7 +80,7 @@ def _blocks(table: pa.Table, column: str = "data") -> pa.Table:
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
-    """Counts over all ``docs`` (text): kind (0 word, 1 pair), before, word, key and n."""
+    """Counts over all ``docs`` (text): kind (0 word, 1 pair), before (of a word: the word itself), word and n."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -108,18 +111,28 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
         kind, found = table["kind"][0].as_py(), _blocks(table)
         word, n = found["word"].to_numpy(), found["n"].to_numpy()
         before = found["before"].to_numpy() if kind else word
-        key, first, group = np.unique(_pair_keys(before, word) if kind else word, return_index=True, return_inverse=True)
-        columns = [np.full(len(key), kind), before[first], word[first], key.view(np.int64), np.bincount(group, n)]
-        return pa.table({name: pa.array(c.astype(np.int64)) for name, c in zip(["kind", "before", "word", "key", "n"], columns, strict=True)})
+        _, first, group = np.unique(_pair_keys(before, word) if kind else word, return_index=True, return_inverse=True)
+        before, word, n = before[first], word[first], np.bincount(group, n)
+        order = np.argsort(before, kind="stable")  # equal neighbours take little room in the table
+        columns = [np.full(len(order), kind), before[order], word[order], n[order]]
+        return pa.table({name: pa.array(c.astype(np.int64)) for name, c in zip(["kind", "before", "word", "n"], columns, strict=True)})
 
     packed = docs.select("text").mapInArrow(count, "kind int, part int, data binary")
-    return packed.groupBy("kind", "part").applyInArrow(add_up, "kind long, before long, word long, key long, n long")
+    return packed.groupBy("kind", "part").applyInArrow(add_up, "kind long, before long, word long, n long")
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return pair_hashes(np.stack([before, word], axis=1).ravel())[::2]
 
 
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of before, word, n and value with the pair's key in the place of both words."""
+    for rows in batches:
+        if rows.num_rows:
+            before, word = (rows[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+            yield pa.record_batch({"key": pa.array(_pair_keys(before, word).view(np.int64)), "n": rows["n"], "value": rows["value"]})
+
+
 def good_turing(seen: dict[int, int]) -> list[float]:
     """The share that counts of 1 to ``TRUSTED`` keep, from how many items were seen so often."""
     n = [0, *(seen.get(r, 0) for r in range(1, TRUSTED + 2))]
@@ -131,6 +144,35 @@ def good_turing(seen: dict[int, int]) -> list[float]:
     return [(r - 0.5) / r for r in range(1, TRUSTED + 1)]  # too few items for stable estimates
 
 
+def _with_words(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Each pair with the columns of the word that ``column`` holds; pairs of unlisted words are left out.
+
+    Most pairs have a frequent word, which a broadcast of fixed size adds, so
+    only pairs of rarer words are shuffled.
+    """
+    values = [c for c in words.columns if c != "word"]
+    frequent = words.orderBy(F.desc("seen"), "word").limit(SHIPPED_WORDS).withColumnRenamed("word", column)
+    met = pairs.join(F.broadcast(frequent), column)
+    others = pairs.join(F.broadcast(frequent.select(column)), column, "left_anti")
+    columns = [*pairs.columns, *values]
+    return met.select(columns).unionByName(
+        others.join(words.withColumnRenamed("word", column), column).select(columns)
+    )
+
+
+def _write(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The rows written densely to a new folder and read back, and that folder."""
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`_write` made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @dataclass
 class Katz:
     """The model's tables and totals.
@@ -147,9 +189,8 @@ class Katz:
 
 def train(docs: DataFrame) -> Katz:
     """Learn from the texts of ``docs``; null ones count as empty, repeated rows count each."""
-    counted = ngram_counts(docs)
     spark = docs.sparkSession
-    counts, _ = write_and_reload(counted, "ngram-counts")
+    counts, counts_folder = _write(ngram_counts(docs), "ngram-counts")
     words, pairs = counts.where("kind = 0").select("word", "n"), counts.where("kind = 1")
     totals = words.agg(F.sum("n"), F.count(F.lit(1))).first()
     tokens, kinds = totals[0] or 0, totals[1]
@@ -168,24 +209,27 @@ def train(docs: DataFrame) -> Katz:
         left = 0.5 / (tokens + 0.5)
         chance = chance * (1 - left)
     chances = words.select("word", F.col("n").alias("seen"), chance.alias("chance"))
-    known_pairs = pairs.select("before", "word", "key", "n", discounted(rare_pairs).alias("mass")).join(
-        chances.select("word", "chance"), "word"
-    )
+    known_pairs = _with_words(pairs.select("before", "word", "n"), "word", chances).drop("seen").withColumn("mass", discounted(rare_pairs))
     after = known_pairs.groupBy("before").agg(F.sum("mass").alias("mass"), F.sum("chance").alias("covered"))
     backoff = (1 - F.coalesce("mass", F.lit(0.0)) / (F.col("seen") + 0.5)) / (1 - F.coalesce("covered", F.lit(0.0)))
-    histories = chances.join(after.withColumnRenamed("before", "word"), "word", "left").withColumn("backoff", backoff)
+    histories, histories_folder = _write(
+        chances.join(after.withColumnRenamed("before", "word"), "word", "left").withColumn("backoff", backoff), "word-histories"
+    )
     base = F.log10((F.col("seen") + 0.5) / (tokens + 0.5 * (kinds + 1)))
     of_words = histories.select(
         F.lit(0).alias("kind"), F.col("word").alias("key"), F.col("seen").alias("n"),
         (F.log10("chance") + F.log10("backoff")).alias("value"), base.alias("base"),
     )
-    of_pairs = known_pairs.join(
-        histories.where("mass is not null").select(F.col("word").alias("before"), "seen", "backoff"), "before"
-    ).select(
-        F.lit(1).alias("kind"), "key", "n",
-        (F.log10(F.col("mass") / (F.col("seen") + 0.5)) - F.log10("backoff") - F.log10("chance")).alias("value"), F.lit(0.0).alias("base"),
+    difference = F.log10(F.col("mass") / (F.col("seen") + 0.5)) - F.log10("backoff") - F.log10("chance")
+    of_pairs = (
+        _with_words(known_pairs, "before", histories.select("word", "seen", "backoff"))
+        .select("before", "word", "n", difference.cast("float").cast("double").alias("value"))  # rounded, it takes half the room
+        .mapInArrow(_with_keys, "key long, n long, value double")
+        .select(F.lit(1).alias("kind"), "key", "n", "value", F.lit(0.0).alias("base"))
     )
-    terms, _ = write_and_reload(of_words.unionByName(of_pairs), "katz-terms")
+    terms, _ = _write(of_words.unionByName(of_pairs), "katz-terms")
+    for folder in (counts_folder, histories_folder):
+        _remove(spark, folder)
     return Katz(terms, tokens, float(np.log10(left / (kinds + 1))), float(np.log10(0.5 / (tokens + 0.5 * (kinds + 1)))))
 
 
@@ -243,11 +287,25 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
 
     unknown = {0: (model.unknown, model.unknown_base), 1: (0.0, 0.0)}
 
-    def answer(asked: pa.Table, terms: pa.Table) -> pa.Table:
-        known = {}
+    def deal_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The model's terms in one block for each part and some million rows."""
+        held, size = [], 0
+        for last, rows in chain(zip(repeat(False), batches), [(True, None)]):
+            if rows is not None:
+                held.append(rows)
+                size += rows.num_rows
+            if size and (last or size >= HELD_TERMS):
+                some = pa.Table.from_batches(held)
+                columns = {c: some[c].to_numpy() for c in ("kind", "key", "value", "base")}
+                part, data = zip(*_deal(columns["key"] % parts, columns))
+                yield pa.record_batch({"part": pa.array(part, pa.int64()), "data": pa.array(data, pa.binary())})
+                held, size = [], 0
+
+    def answer(asked: pa.Table, packed: pa.Table) -> pa.Table:
+        terms, known = _blocks(packed) if packed.num_rows else packed, {}
         for k in unknown:
-            own = terms.filter(pa.compute.equal(terms["kind"], k)).sort_by("key") if terms.num_rows else terms
-            known[k] = [own[c].to_numpy() for c in ("key", "value", "base")]
+            own = terms.filter(pa.compute.equal(terms["kind"], k)).sort_by("key") if terms.num_rows else None
+            known[k] = [own[c].to_numpy() if terms.num_rows else np.empty(0) for c in ("key", "value", "base")]
         out = []
         for direct, data in zip(*(asked[c].to_pylist() for c in ("direct", "data"))) if asked.num_rows else ():
             if not direct:
@@ -274,7 +332,7 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     questions = numbered.mapInArrow(ask, "part long, origin long, direct boolean, data binary")
-    tables = model.terms.select(F.pmod("key", F.lit(parts)).alias("part"), "kind", "key", "value", "base")
+    tables = model.terms.select("kind", "key", "value", "base").mapInArrow(deal_terms, "part long, data binary")
     answers = questions.groupBy("part").cogroup(tables.groupBy("part")).applyInArrow(answer, "origin long, data binary")
     return answers.groupBy("origin").applyInArrow(
         add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double"
