@@ -222,6 +222,13 @@ def pre_match_form(spark, folder):
     return run(R.latest_versions(_matches(spark, folder, R.UPSERT_FIELDS)))
 
 
+def team_goals_forecast(spark, folder):
+    """Goals expected in the next match of each pair of teams, from their scoring rates so far."""
+    from touchline.operators.forecast import goals_forecast
+
+    return goals_forecast(R.latest_versions(_matches(spark, folder, R.UPSERT_FIELDS)))[0]
+
+
 # --- message-level reports ---------------------------------------------------------------
 
 def topic_partition_counts(spark, folder):
