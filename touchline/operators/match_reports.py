@@ -303,22 +303,27 @@ def minute_parse_errors(matches: DataFrame) -> DataFrame:
 TIMELINE_FIELDS = ["INC", "H_Score", "A_Score"]
 
 
-def score_timelines(matches: DataFrame) -> DataFrame:
-    """One row per goal of every match, in order of play, with the score after it.
-
-    ``complete`` tells whether the goals lead to the recorded final score.
-    Goals are ordered inside each match's array, so no rows are shuffled.
-    """
+def ordered_goals(incidents: str) -> Column:
+    """The goals of a match's incidents in order of play: played, added, place, minute, side and player."""
     number = lambda text: text.try_cast("decimal(38,0)")
-    placed = F.transform("INC", lambda x, i: F.struct(
+    placed = F.transform(incidents, lambda x, i: F.struct(
         number(F.regexp_extract(x["minute"], MINUTE, 1)).alias("played"),
         F.coalesce(number(F.regexp_extract(x["minute"], MINUTE, 2)), F.lit(0)).alias("added"),
         i.alias("place"), x["minute"].alias("minute"), x["team"].alias("side"), x["player"].alias("player"),
         ((x["type"] == "Goal") & x["team"].isin("Home", "Away") & x["minute"].rlike(MINUTE)).alias("is_goal"),
     ))
+    return F.array_sort(F.filter(placed, lambda x: x["is_goal"]))
+
+
+def score_timelines(matches: DataFrame) -> DataFrame:
+    """One row per goal of every match, in order of play, with the score after it.
+
+    ``complete`` tells whether the goals lead to the recorded final score.
+    Goals are ordered inside each match's array, so no rows are shuffled.
+    """
     goals = matches.select(
         "topic", "partition", "offset", "position", "H_Score", "A_Score",
-        F.array_sort(F.filter(placed, lambda x: x["is_goal"])).alias("goals"),
+        ordered_goals("INC").alias("goals"),
     )
     scored = lambda side, goals: F.size(F.filter(goals, lambda x: x["side"] == side)).cast("long")
     complete = (scored("Home", F.col("goals")) == F.col("H_Score")) & (scored("Away", F.col("goals")) == F.col("A_Score"))
@@ -332,11 +337,53 @@ def score_timelines(matches: DataFrame) -> DataFrame:
     )
 
 
+IN_PLAY_FIELDS = ["Home", "Away", "Date", "Time", "INC", "H_Score", "A_Score"]
+#: Minutes of play that a match can be looked at, from 0.
+LAST_MINUTE = 89
+
+
+def in_play_outcomes(matches: DataFrame) -> DataFrame:
+    """How matches ended that stood at a goal difference in a minute, for each minute and difference.
+
+    Only current versions whose goals lead to the final score count.  A match
+    adds a row where a goal difference begins or ends, not one for each minute;
+    the minutes between are filled in once the rows are summed up.
+    """
+    goals = F.transform(ordered_goals("INC"), lambda g: F.struct(
+        g["played"].alias("minute"), F.when(g["side"] == "Home", 1).otherwise(-1).alias("lead")
+    ))
+    listed = matches.withColumn("goals", F.coalesce(goals, F.array()))
+    scored = lambda lead: F.size(F.filter("goals", lambda g: g["lead"] == lead))
+    whole = current_versions(listed, ["H_Score", "A_Score", "goals"]).select("v.*").where(
+        (scored(1) == F.col("H_Score")) & (scored(-1) == F.col("A_Score"))
+    )
+    lead_after = lambda n: F.aggregate(F.slice("goals", F.lit(1), n), F.lit(0), lambda total, g: total + g["lead"])
+    change = lambda minute, lead, n: F.struct(minute.cast("decimal(38,0)").alias("minute"), lead.alias("goal_diff"), F.lit(n).alias("n"))
+    changes = F.flatten(F.transform("goals", lambda g, i: F.array(
+        change(g["minute"], lead_after(i), -1), change(g["minute"], lead_after(i + 1), 1)
+    )))
+    kick_off = F.array(change(F.lit(0), F.lit(0), 1))
+    stood = whole.select("H_Score", "A_Score", F.inline(F.concat(kick_off, changes)))
+    ended = {
+        "matches": F.lit(True), "home_wins": F.col("H_Score") > F.col("A_Score"),
+        "draws": F.col("H_Score") == F.col("A_Score"), "away_wins": F.col("H_Score") < F.col("A_Score"),
+    }
+    summed = stood.where(F.col("minute") <= LAST_MINUTE).groupBy(F.col("minute").cast("int").alias("since"), "goal_diff").agg(
+        *(F.sum(F.when(so, F.col("n")).otherwise(0)).alias(name) for name, so in ended.items())
+    )
+    minutes = summed.withColumn("minute", F.explode(F.sequence("since", F.lit(LAST_MINUTE))))
+    return minutes.groupBy("minute", "goal_diff").agg(*(F.sum(c).alias(c) for c in ended)).where("matches > 0")
+
+
 ODDS_FIELDS = ["Home", "Away", "Date", "Time", "H_BET", "X_BET", "A_BET"]
 
 
+def has_odds() -> Column:
+    return (F.col("H_BET") > 0) & (F.col("X_BET") > 0) & (F.col("A_BET") > 0)
+
+
 def odds_implied_probabilities(matches: DataFrame) -> DataFrame:
-    valid = matches.where((F.col("H_BET") > 0) & (F.col("X_BET") > 0) & (F.col("A_BET") > 0))
+    valid = matches.where(has_odds())
     s = 1 / F.col("H_BET") + 1 / F.col("X_BET") + 1 / F.col("A_BET")
     return valid.select(
         F.col("Home").alias("home_team"), F.col("Away").alias("away_team"), "Date", "Time",
@@ -429,21 +476,21 @@ def match_duplicates(matches: DataFrame) -> DataFrame:
 UPSERT_FIELDS = ["Home", "Away", "Date", "Time", "League", "Round", "H_Score", "A_Score", "WIN"]
 
 
-def latest_versions(matches: DataFrame) -> DataFrame:
-    """One row per match key: the version with the greatest (timestamp, partition, offset, position).
+def current_versions(matches: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per match key: ``v``, the version with the greatest (timestamp, partition, offset, position).
 
-    A max over a struct whose leading fields are the ordering keeps this a
-    plain hash aggregate with map-side partial maxima, so a hot key costs no
-    more than a cold one.
+    A max over a struct whose leading fields are the ordering takes partial
+    maxima before the shuffle, so a hot key costs no more than a cold one.
     """
     keyed = matches.where(F.col("Home").isNotNull() & F.col("Away").isNotNull()
                           & F.col("Date").isNotNull() & F.col("Time").isNotNull())
-    version = F.struct(
-        "timestamp", "partition", "offset", "position",
-        "League", "Round", "H_Score", "A_Score", "WIN",
-    )
-    best = keyed.groupBy(*KEY).agg(F.max(version).alias("v"))
-    return best.select(
+    version = F.struct("timestamp", "partition", "offset", "position", *fields)
+    return keyed.groupBy(*KEY).agg(F.max(version).alias("v"))
+
+
+def latest_versions(matches: DataFrame) -> DataFrame:
+    """The current version of each match with its place in the topic, as the serving table keeps it."""
+    return current_versions(matches, ["League", "Round", "H_Score", "A_Score", "WIN"]).select(
         *KEY,
         F.col("v.League").alias("League"),
         F.col("v.Round").alias("Round"),

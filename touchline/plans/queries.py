@@ -124,6 +124,11 @@ def team_form_last5(spark, folder):
     return R.team_form_last5(_matches(spark, folder, R.FORM_FIELDS))
 
 
+def in_play_outcomes(spark, folder):
+    """How matches went on to end, for each minute and goal difference."""
+    return R.in_play_outcomes(_matches(spark, folder, R.IN_PLAY_FIELDS))
+
+
 def scoreline_distribution(spark, folder):
     return R.scoreline_distribution(_matches(spark, folder, R.SCORE_FIELDS))
 
@@ -539,6 +544,20 @@ def team_elo_ratings(spark, folder):
     return team_elo(_matches(spark, folder, ELO_FIELDS))
 
 
+def team_elo_by_league(spark, folder):
+    """Elo ratings of clubs within their leagues; equal names in different leagues are different clubs."""
+    from touchline.operators.ratings import ELO_FIELDS, elo_by_league
+
+    return elo_by_league(_matches(spark, folder, ["League", *ELO_FIELDS]))
+
+
+def league_title_chances(spark, folder):
+    """Each team's chance of finishing first by the bookmaker's odds, and its expected points beside those won."""
+    from touchline.operators.title_race import TITLE_FIELDS, title_chances
+
+    return title_chances(_matches(spark, folder, TITLE_FIELDS))
+
+
 # --- learned match models ------------------------------------------------------------------
 
 def match_outcome_model(spark, folder):
