@@ -17,6 +17,7 @@ sums for each text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -40,6 +41,8 @@ HELD_TOKENS = 3_000_000
 HELD_TERMS = 2_000_000
 #: The end of a text, which also stands before its first word.
 END = np.uint64(0)
+#: The setting by which Spark removes the shuffle files of a query when it ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 #: Parts of the pairs after one word, so that a very common word doesn't meet in one task.
 SPLITS = np.uint64(8)
@@ -160,10 +163,22 @@ def _with_words(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query in the block when it ends; none of them may run twice."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
 def _write(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """The rows written densely to a new folder and read back, and that folder."""
     path = work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with _passing_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path), path
 
 
@@ -255,8 +270,9 @@ def score(docs: DataFrame, model: Katz) -> DataFrame:
         rows = rows.sort_by("key")
         return rows["key"].to_numpy(), np.stack([rows["value"].to_numpy(), rows["base"].to_numpy()], axis=1)
 
-    known_pairs = key_filter(model.terms.where("kind = 1"), F.col("key"))
-    shipped = spark.sparkContext.broadcast((frequent(0, SHIPPED_WORDS), frequent(1, SHIPPED_PAIRS), known_pairs))
+    with _passing_shuffles(spark):
+        known_pairs = key_filter(model.terms.where("kind = 1"), F.col("key"))
+        shipped = spark.sparkContext.broadcast((frequent(0, SHIPPED_WORDS), frequent(1, SHIPPED_PAIRS), known_pairs))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (word_keys, word_values), (pair_keys, pair_values), may_be_known = shipped.value
