@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from touchline.operators import matches as MT
+from touchline.operators.players import PLAYER_KEY
 from touchline.plans.batch import upsert_latest
 from touchline.plans.incremental import team_totals, update_from_topic, update_history, version_history
 from touchline.schemas import MESSAGE
 from touchline.sources.sinks import SnapshotPublisher
 from touchline.sources.topics import Topic
-from touchline.streaming.events import match_alerts, read_repaired, repair_events
-from touchline.streaming.live import Trigger, read_appended
+from touchline.streaming.events import count_each_event_once, match_alerts, read_repaired, repair_events
+from touchline.streaming.live import Trigger, read_appended, read_updated
 
 ONCE = Trigger(available_now=True)
 
@@ -51,6 +52,14 @@ def test_alerts_come_once_and_survive_a_restart(spark, tmp_path):
     assert read() == [("Al", "hat-trick"), ("Al", "sent off"), *first]
 
 
+def test_players_of_a_match_share_one_state(spark, tmp_path):
+    topic = tmp_path / "topic"
+    land(spark, topic, [event(match_id=i % 2, player=f"P{i % 10}", team=f"T{i % 2}", goals=1) for i in range(40)])
+    query = match_alerts(spark, Topic(str(topic)), str(tmp_path / "table"), str(tmp_path / "checkpoint"), ONCE)
+    assert read_appended(spark, str(tmp_path / "table")).count() == 10
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]) == 2
+
+
 def test_repair_of_malformed_events(spark, tmp_path):
     topic, root = tmp_path / "topic", str(tmp_path / "out")
     land(spark, topic, [
