@@ -60,6 +60,14 @@ def test_players_of_a_match_share_one_state(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]) == 2
 
 
+def test_repair_keeps_no_messages_in_memory(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: kept.append(df) or df)
+    land(spark, tmp_path / "topic", [event(), "{bad"])
+    repair_events(spark, Topic(str(tmp_path / "topic")), str(tmp_path / "out"), str(tmp_path / "checkpoint"), ONCE)
+    assert read_repaired(spark, str(tmp_path / "out")).count() == 1 and not kept
+
+
 def test_repair_of_malformed_events(spark, tmp_path):
     topic, root = tmp_path / "topic", str(tmp_path / "out")
     land(spark, topic, [
