@@ -60,6 +60,20 @@ def test_players_of_a_match_share_one_state(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]) == 2
 
 
+def test_ids_are_remembered_on_disk(spark, tmp_path):
+    schema = "event_id string, value binary, arrived timestamp"
+    at = datetime(2026, 7, 1, 12)
+    rows = [(f"id {i % 5}", bytearray(event(goals=1).encode()), at) for i in range(12)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "feed"))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
+    count_each_event_once(spark, feed, str(tmp_path / "totals"), str(tmp_path / "checkpoint"), ONCE)
+    total = read_updated(spark, str(tmp_path / "totals"), PLAYER_KEY).first()
+    assert (total.total_goals, total.matches_played) == (5, 5)
+    assert "RocksDB" in next((tmp_path / "checkpoint" / "offsets").glob("0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
 def test_repair_keeps_no_messages_in_memory(spark, tmp_path, monkeypatch):
     kept = []
     monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: kept.append(df) or df)
