@@ -230,6 +230,21 @@ def test_language_model_matches_a_normalised_one(spark):
         assert found[i].score == pytest.approx(sum(math.log10(c.get(w, other)) for (c, other), w in zip(known, words)))
 
 
+def test_language_model_finds_frequent_terms_without_shuffle_files(spark, monkeypatch):
+    files = lambda: set(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").split())
+    docs = documents(spark, ["a b c a b d", "b c a a", "e a b"])
+    scores = []
+    for words, pairs in (2, 3), (0, 0), (1000, 1000):
+        monkeypatch.setattr(language_model, "SHIPPED_WORDS", words)
+        monkeypatch.setattr(language_model, "SHIPPED_PAIRS", pairs)
+        model = language_model.train(docs)
+        before = files()
+        found = language_model.score(docs, model)
+        assert not [f for f in files() - before if "shuffle_" in f]
+        scores.append([r.score for r in found.orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
+
+
 def test_odd_rows_have_a_result(spark, odd_docs, ranks):
     model = language_model.train(odd_docs)
     rows = {
