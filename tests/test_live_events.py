@@ -16,7 +16,7 @@ from touchline.schemas import MESSAGE
 from touchline.sources.sinks import SnapshotPublisher
 from touchline.sources.topics import Topic
 from touchline.streaming.events import count_each_event_once, match_alerts, read_repaired, repair_events
-from touchline.streaming.live import Trigger, read_appended, read_updated
+from touchline.streaming.live import Trigger, distinct_players, read_appended, read_distinct_players, read_updated
 
 ONCE = Trigger(available_now=True)
 
@@ -60,6 +60,22 @@ def test_players_of_a_match_share_one_state(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]) == 2
 
 
+def test_distinct_players_read_each_message_once(spark, tmp_path):
+    topic, table, checkpoint = tmp_path / "topic", str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    run = lambda: distinct_players(spark, Topic(str(topic)), table, checkpoint, ONCE)
+    read = lambda: {r.match_id: (r.players, r.events) for r in read_distinct_players(spark, table).collect()}
+    land(spark, topic, [
+        *[event()] * 3, event(home_away="away"), event(team="Bex"), event(player="al"), event(team=None), event(player=None),
+        event(match_id=2, player=None), event(match_id=None), "{bad", None,
+    ])
+    query = run()
+    assert read() == {1: (3, 8), 2: (0, 1), None: (1, 3)}
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 12
+    land(spark, topic, [event(), event(player="Bo"), event(match_id=2), event(match_id=3, team=None)], 12)
+    run()
+    assert read() == {1: (4, 10), 2: (1, 2), 3: (0, 1), None: (1, 3)}
+
+
 def test_ids_are_remembered_on_disk(spark, tmp_path):
     schema = "event_id string, value binary, arrived timestamp"
     at = datetime(2026, 7, 1, 12)

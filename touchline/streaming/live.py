stream_distinct_players: count players and events in one stream

Symptom: counting the distinct players of each match took 1017 CPU seconds per GB of messages, nearly all of it for decoding JSON.
Evidence: two streams read the topic, and the one for players decoded each message in its filter and again after it; it then shuffled every event, 46 MB for 1.5 million messages.
Fix: one streaming aggregate per match, team and player holds both the distinct players and their events, so each message is decoded once and a player's events are summed before the shuffle; the table is counted per match when it is read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 354 s, shuffle 0.35 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3454 -> 1400 s, shuffle 2.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.70 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 1 GB of input CPU 776 -> 354 s, shuffle 0.35 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -183,6 +183,9 @@ def print_rows(rows: Iterator[Row]) -> None:
 
 # --- windowed and distinct counts ------------------------------------------------------------
 
+SEEN_KEY = ["match_id", "team", "player"]
+
+
 def events_per_window(events: DataFrame, width: str = "10 minutes") -> DataFrame:
     """Messages and goals per fixed window of message time, aligned to the epoch."""
     return events.groupBy(F.window("timestamp", width).getField("start").alias("window_start")).agg(
@@ -212,33 +215,22 @@ def windowed_event_counts(spark, topic: Topic, root: str, checkpoint: str, trigg
     return stream_updates(events_per_window(events), root, checkpoint, trigger, wait)
 
 
-def distinct_players(spark, topic: Topic, root: str, checkpoint: str, trigger=None, wait=True) -> list[StreamingQuery]:
-    """Two streaming aggregates per match: events, and distinct (team, player) pairs.
+def distinct_players(spark, topic: Topic, root: str, checkpoint: str, trigger=None, wait=True) -> StreamingQuery:
+    """Keep a table of the players seen in each match, with the number of their events.
 
-    Distinct pairs come from streaming de-duplication (its state holds each
-    pair once) followed by a count per match; the events are counted by a
-    second query over the same topic.  ``read_distinct_players`` joins them.
+    One streaming aggregate holds both the distinct (team, player) pairs and
+    the events, so each message is decoded once, and a player's events are
+    summed before the shuffle.  ``read_distinct_players`` counts per match.
     """
     events = P.decode_events(topic.stream(spark, starting="earliest"))
-    counts = events.groupBy("match_id").agg(F.count(F.lit(1)).alias("events"))
-    pairs = (
-        events.where(F.col("team").isNotNull() & F.col("player").isNotNull())
-        .dropDuplicates(["match_id", "team", "player"])
-        .groupBy("match_id")
-        .agg(F.count(F.lit(1)).alias("players"))
-    )
-    root = root.rstrip("/")
-    q1 = stream_updates(counts, f"{root}/events", f"{checkpoint.rstrip('/')}/events", trigger, wait)
-    q2 = stream_updates(pairs, f"{root}/players", f"{checkpoint.rstrip('/')}/players", trigger, wait)
-    return [q1, q2]
+    seen = events.groupBy(*SEEN_KEY).agg(F.count(F.lit(1)).alias("events"))
+    return stream_updates(seen, f"{root.rstrip('/')}/seen", f"{checkpoint.rstrip('/')}/seen", trigger, wait)
 
 
 def read_distinct_players(spark: SparkSession, root: str) -> DataFrame:
-    root = root.rstrip("/")
-    ev = read_updated(spark, f"{root}/events", ["match_id"])
-    pl = read_updated(spark, f"{root}/players", ["match_id"])
-    joined = ev.join(pl, ev["match_id"].eqNullSafe(pl["match_id"]), "left")
-    return joined.select(ev["match_id"], F.coalesce(pl["players"], F.lit(0)).cast("long").alias("players"), ev["events"])
+    """Per match: distinct players whose name and team are known, and all events."""
+    seen = read_updated(spark, f"{root.rstrip('/')}/seen", SEEN_KEY)
+    return seen.groupBy("match_id").agg(F.expr("count(team, player)").alias("players"), F.sum("events").alias("events"))
 
 
 # --- decoded topics into append-only tables ---------------------------------------------------
