@@ -56,6 +56,21 @@ def test_csv_summaries(spark):
     assert sorted(map(tuple, C.raw_incident_texts(table).collect())) == [("break", 2, 2), ("kick off", 2, 2)]
 
 
+def test_duplicate_lines_are_equal_in_every_field(spark):
+    """Nulls equal nulls only, and text that moves into the next field makes another line."""
+    fields = [
+        {"Home": "Ayr", "Away": "Bex"}, {"Home": "AyrB", "Away": "ex"}, {"Home": "Ayr", "Away": None}, {"Home": None, "Away": "Ayr"},
+        {"Home": "Ayr", "Away": ""}, {"Home": "Ayr", "Away": "-"}, {"Home": "ayr", "Away": "Bex"}, {"Home": "3:Ayr", "Away": "é"}, {},
+    ]
+    table = lines(spark, [("a.csv", n, f) for n, f in enumerate(fields)])
+    assert C.duplicate_lines(table).isEmpty()
+    again = lines(spark, [("b.csv", 7, fields[2]), ("a.csv", 5, fields[2]), (None, 9, fields[8]), ("a.csv", None, fields[8]), ("a.csv", 3, fields[3])])
+    found = C.duplicate_lines(table.union(again))
+    assert sorted(map(tuple, found.collect()), key=repr) == [("a.csv", 2, 3, 2), ("a.csv", 3, 2, 1), (None, 9, 3, 1)]
+    shuffled = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x or "Aggregate" in x]
+    assert shuffled and not any("INC#" in x for x in shuffled)
+
+
 def test_parts_are_read_by_column_name_in_list_order(spark, tmp_path, caplog):
     folder = tmp_path / "part two+%20.csv"
     folder.mkdir()

csv_duplicate_lines: group lines by a digest of their fields

Symptom: finding repeated lines shuffled 63 MB for 50,000 CSV lines, ten times the 6 MB that it reads.
Evidence: all 62 fields were the grouping key, so every whole line was sorted and went through both exchanges of the distinct file count.
Fix: lines group on the SHA-256 of their fields, each led by its length so that nulls and field borders count; only the digest, file name and line number are shuffled.
Effect: at 1 GB of input CPU 133 -> 111 s, shuffle 0.63 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 69 -> 36 MB; at 6 GB of input CPU 314 -> 238 s, shuffle 3.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 239 -> 42 MB; with hot keys, at 1 GB of input CPU 150 -> 105 s, shuffle 0.64 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -214,17 +214,26 @@ def team_name_variants(lines: DataFrame) -> DataFrame:
     ).where(F.col("spellings") > 1)
 
 
+def _line_digest() -> Column:
+    """SHA-256 of the 62 match fields as exact text.
+
+    Each field is led by its length in bytes and null is a lone dash, so
+    different lines never read alike.
+    """
+    cells = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in CSV_FIELD_NAMES]
+    return F.unhex(F.sha2(F.concat(*cells), 256))
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines whose 62 match fields are equal as exact text (nulls equal).
 
-    Lines group on a 64-bit hash of the fields with the fields themselves as
-    the exact key, so equal texts meet in one group and nothing is compared
-    pairwise.
+    Lines group on a digest of their fields.  No two texts with the same
+    SHA-256 are known, so it stands for the whole line, and the fields
+    themselves are neither shuffled nor sorted.
     """
-    fields = [F.col(c) for c in CSV_FIELD_NAMES]
-    first = F.min(F.struct("source_file", "line_no"))
-    grouped = lines.groupBy(F.xxhash64(*fields).alias("_h"), *fields).agg(
-        first.alias("_first"),
+    keyed = lines.select(_line_digest().alias("_line"), "source_file", "line_no")
+    grouped = keyed.groupBy("_line").agg(
+        F.min(F.struct("source_file", "line_no")).alias("_first"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
     )
