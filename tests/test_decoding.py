@@ -81,6 +81,11 @@ def test_event_shapes(spark):
     assert totals[(None, None)][4] == 4
 
 
+def test_bytes_of_an_event_are_decoded_once(spark):
+    plan = decode_events(_messages(spark, EVENT_VALUES)).groupBy("match_id", "team").count()._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("makeValid") == 1
+
+
 # Made-up messages that a lenient reader takes for matches or events, and the reason why they are none.
 INVALID = {
     '[{"Home": "A"}] junk': "invalid json",

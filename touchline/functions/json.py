stream_distinct_players: decode the text of an event once

Symptom: with one stream left, stream_distinct_players still took 571 CPU seconds per GB of messages, nearly all in the stage that reads JSON.
Evidence: the plan decoded a message's bytes to text in 51 places, several of which run for every message.
Fix: the text is a column of its own before the event is read from it, so the plan decodes the bytes once; all jobs that decode player events gain from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 354 s, shuffle 0.35 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3454 -> 1400 s, shuffle 2.11 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.70 GB, longest task 59 -> 34 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 1 GB of input CPU 776 -> 354 s, shuffle 0.35 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.28 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -87,8 +87,12 @@ def match_array(value: Column, match: T.StructType) -> Column:
     return F.when(_nothing_follows(value, text), checked)
 
 
-def player_event(value: Column) -> Column:
-    """The player event in the bytes of a message; all fields are null unless they are a JSON object."""
-    text = utf8_text(value)
+def player_event(value: Column, text: Column | None = None) -> Column:
+    """The player event in the bytes of a message; all fields are null unless they are a JSON object.
+
+    ``text`` is a column that holds ``utf8_text(value)`` already.  Without it
+    Spark decodes the bytes anew for each use of the text below.
+    """
+    text = utf8_text(value) if text is None else text
     event = F.from_json(F.when(_nothing_follows(value, text), text), PLAYER_EVENT, STRICT)
     return F.when(_may_be_no_text(event, PLAYER_EVENT), _only_texts(event, text, PLAYER_EVENT)).otherwise(event)

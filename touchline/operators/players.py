@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.json import player_event
+from touchline.functions.text import utf8_text
 from touchline.schemas import COUNTERS, PLAYER_FIELDS
 
 PLAYER_KEY = ["player", "team", "home_away", "match_id"]
@@ -16,8 +17,9 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
     A value that is not a JSON object yields an event whose fields are all null.
     """
-    ev = player_event(F.col("value"))
-    return messages.select(
+    texts = messages.select("partition", "offset", "timestamp", "value", utf8_text("value").alias("_text"))
+    ev = player_event(F.col("value"), F.col("_text"))
+    return texts.select(
         "partition", "offset", "timestamp", ev.alias("e")
     ).select("partition", "offset", "timestamp", *[F.col("e").getField(n).alias(n) for n in PLAYER_FIELDS])
 
